@@ -68,4 +68,4 @@ def rounded_ratio(numerator: Column, denominator: Column, places: int = 2, resul
 
 def unrounded_ratio(numerator: Column, denominator: Column) -> Column:
     """numerator / denominator as a double; null when the denominator is zero."""
-    return F.try_divide(numerator.cast("decimal(38,6)"), denominator.cast("decimal(38,0)")).cast("double")
+    return F.try_divide(numerator.cast("double"), denominator.cast("double"))

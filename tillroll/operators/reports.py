@@ -1,5 +1,8 @@
 """Sales reports over the star schema.
 
+Sorts put nulls last when ascending and first when descending, as relational
+databases do by default, so "earlier" and "top" mean the same as in SQL.
+
 Facts are the only large input. Where a report's measures are additive (line
 counts, sums), facts are first aggregated on the join key, map-side, and only
 the much smaller result is joined to dimensions; a hot product or customer is
@@ -54,7 +57,8 @@ def monthly_metrics(facts: DataFrame, dates: DataFrame) -> DataFrame:
 
 def revenue_yoy(monthly: DataFrame) -> DataFrame:
     """Revenue against the same month of the latest earlier year that has it."""
-    prev = F.lag("total_revenue").over(Window.partitionBy("month").orderBy("year"))
+    order = [F.col("year").asc_nulls_last(), F.col("month_name").asc_nulls_last()]
+    prev = F.lag("total_revenue").over(Window.partitionBy("month").orderBy(*order))
     out = monthly.select("year", "month", "month_name", "total_revenue", prev.alias("prev_year_revenue"))
     return out.withColumn("yoy_growth_pct", growth_pct(F.col("total_revenue"), F.col("prev_year_revenue")))
 
@@ -65,7 +69,8 @@ def revenue_mom(monthly: DataFrame) -> DataFrame:
     The window has no partition key, but it runs over the monthly rollup,
     whose size is bounded by the number of months, never over facts.
     """
-    prev = F.lag("total_revenue").over(Window.orderBy("year", "month"))
+    order = [F.col(c).asc_nulls_last() for c in ("year", "month", "month_name")]
+    prev = F.lag("total_revenue").over(Window.orderBy(*order))
     out = monthly.select("year", "month", "total_revenue", prev.alias("prev_month_revenue"))
     return out.withColumn("mom_growth_pct", growth_pct(F.col("total_revenue"), F.col("prev_month_revenue")))
 
@@ -75,7 +80,7 @@ def revenue_qoq(facts: DataFrame, dates: DataFrame) -> DataFrame:
     by_date = facts.groupBy("date_id").agg(F.sum("total_amount").alias("_rev"))
     joined = by_date.join(dates.select("date_id", "year", "quarter"), "date_id")
     quarterly = joined.groupBy("year", "quarter").agg(_sum_money("_rev").alias("total_revenue"))
-    prev = F.lag("total_revenue").over(Window.orderBy("year", "quarter"))
+    prev = F.lag("total_revenue").over(Window.orderBy(F.col("year").asc_nulls_last(), F.col("quarter").asc_nulls_last()))
     out = quarterly.select("year", "quarter", "total_revenue", prev.alias("prev_quarter_revenue"))
     return out.withColumn("qoq_growth_pct", growth_pct(F.col("total_revenue"), F.col("prev_quarter_revenue")))
 

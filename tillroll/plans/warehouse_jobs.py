@@ -22,6 +22,7 @@ from tillroll.operators.merge import (
     new_product_keys,
     resolve_facts,
 )
+from tillroll.plans.reference_sql import cents, clean_ctes
 from tillroll.plans.loading import counters_frame, load_batch, load_files_as_batches, plan_load
 from tillroll.plans.warehouse import Warehouse, write_clustered
 from tillroll.session import load_time, new_run_folder
@@ -98,3 +99,49 @@ def run_monthly_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_clustered_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     facts = read_star(spark, tables_dir).facts
     return write_clustered(facts, f"{new_run_folder(spark, 'clustered')}/fact_transactions")
+
+
+# ---------------------------------------------------------------------------
+# DuckDB reference SQL for the warehouse jobs whose results do not depend on
+# the load time.
+
+_NEW_CODES = """
+new_codes AS (
+  SELECT stock_code, (SELECT coalesce(max(product_id), 0) FROM warehouse_products)
+                     + row_number() OVER (ORDER BY stock_code) AS product_id
+  FROM (SELECT DISTINCT stock_code FROM clean
+        WHERE stock_code NOT IN (SELECT stock_code FROM warehouse_products)))"""
+
+NEW_PRODUCT_KEYS_SQL = f"WITH {clean_ctes()},{_NEW_CODES} SELECT stock_code, product_id FROM new_codes"
+
+RESOLVED_FACTS_SQL = f"""WITH {clean_ctes()},{_NEW_CODES},
+product_keys AS (SELECT stock_code, product_id FROM warehouse_products UNION ALL SELECT stock_code, product_id FROM new_codes),
+new_days AS (
+  SELECT full_date, (SELECT coalesce(max(date_id), 0) FROM warehouse_dates) + row_number() OVER (ORDER BY first_line) AS date_id
+  FROM (SELECT CAST(invoice_date AS DATE) AS full_date, min(line_id) AS first_line FROM clean
+        WHERE CAST(invoice_date AS DATE) NOT IN (SELECT full_date FROM warehouse_dates) GROUP BY 1)),
+date_keys AS (SELECT full_date, date_id FROM warehouse_dates UNION ALL SELECT full_date, date_id FROM new_days)
+SELECT (SELECT coalesce(max(transaction_id), 0) FROM warehouse_facts) + row_number() OVER (ORDER BY c.line_id) AS transaction_id,
+       c.invoice_no, CAST(c.customer_id AS BIGINT) AS customer_id, k.product_id, d.date_id, c.invoice_date, c.quantity,
+       {cents('c.unit_price')} AS unit_price, CAST(c.stored_amount AS DECIMAL(12,2)) AS total_amount
+FROM clean c
+JOIN product_keys k ON k.stock_code = c.stock_code
+JOIN date_keys d ON d.full_date = CAST(c.invoice_date AS DATE)
+"""
+
+LOAD_COUNTERS_SQL = f"""WITH {clean_ctes()}
+SELECT (SELECT count(*) FROM invoice_lines) AS rows_extracted, (SELECT count(*) FROM clean) AS rows_after_cleaning,
+       (SELECT count(DISTINCT CAST(invoice_date AS DATE)) FROM clean) AS dates_loaded,
+       (SELECT count(DISTINCT customer_id) FROM clean) AS customers_loaded,
+       (SELECT count(DISTINCT stock_code) FROM clean) AS products_loaded,
+       (SELECT count(*) FROM clean) AS transactions_loaded
+"""
+
+FACTS_PER_BATCH_SQL = f"""WITH {clean_ctes(partition_extra='file_name')}
+SELECT CAST(NULL AS VARCHAR) AS batch_id, count(*) AS fact_rows, CAST(sum(total_amount) AS DECIMAL(22,2)) AS total_revenue
+FROM warehouse_facts
+UNION ALL
+SELECT file_name, count(*), CAST(sum(stored_amount) AS DECIMAL(22,2)) FROM clean GROUP BY file_name
+"""
+
+CLUSTERED_FACTS_SQL = "SELECT *, CAST(year(invoice_date) AS INTEGER) AS invoice_year FROM warehouse_facts"
