@@ -6,10 +6,14 @@ from pyspark.sql import Column, functions as F
 
 from tillroll.schemas import NULL_TOKENS
 
-# Leading or trailing Unicode white space. (?U) makes \s follow the Unicode
-# White_Space property (tab, newline, no-break space, ...); \x1c-\x1f are the
-# separator controls that Python's str.strip also removes.
-_EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
+# The characters Python's str.strip() removes: the Unicode White_Space set
+# (tab, newline, no-break space, the typographic spaces, ...) plus the
+# separator controls U+001C to U+001F.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def null_if_token(c: Column) -> Column:
@@ -19,7 +23,7 @@ def null_if_token(c: Column) -> Column:
 
 def strip_space(c: Column) -> Column:
     """Remove leading and trailing white space; inner spaces stay."""
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    return F.trim(c, F.lit(WHITE_SPACE))
 
 
 def normalize_description(c: Column) -> Column:

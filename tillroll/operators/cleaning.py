@@ -37,33 +37,36 @@ def with_null_tokens(raw: DataFrame) -> DataFrame:
     return raw.withColumns({c: null_if_token(F.col(c)) for c in TEXT_FIELDS if c in raw.columns})
 
 
-def drop_exact_duplicates(raw: DataFrame, keep_original: bool = False) -> DataFrame:
-    """Keep the first line (smallest line_id) of each group equal in all eight raw fields.
+def first_of_equal_lines(raw: DataFrame) -> DataFrame:
+    """line_id of the first line of each group equal in all eight raw fields,
+    with the fields (missing-value markers as null).
 
-    Missing-value markers count as null, nulls compare equal and text compares
-    exactly. The group minimum is a partial aggregate, so it is combined before
-    the shuffle. With keep_original the kept line's text is returned as it was
-    written (markers included); otherwise markers come back as nulls.
+    Nulls compare equal and text compares exactly. min(line_id) is a hash
+    aggregate combined map-side, so a large group of repeats is reduced
+    before the shuffle.
     """
-    carried = [F.col(c).alias(f"_raw_{c}") for c in TEXT_FIELDS] if keep_original else []
-    lines = raw.select("line_id", "file_name", *RAW_FIELDS, *carried)
-    lines = with_null_tokens(lines)
-    carried_names = [f"_raw_{c}" for c in TEXT_FIELDS] if keep_original else []
-    first = F.min(F.struct("line_id", "file_name", *carried_names)).alias("_first")
-    grouped = lines.groupBy(*RAW_FIELDS).agg(first)
-    fields = [
-        F.col(f"_first._raw_{c}").alias(c) if keep_original and c in TEXT_FIELDS else F.col(c)
-        for c in RAW_FIELDS
-    ]
-    return grouped.select("_first.line_id", "_first.file_name", *fields)
+    lines = with_null_tokens(raw.select("line_id", *RAW_FIELDS))
+    return lines.groupBy(*RAW_FIELDS).agg(F.min("line_id").alias("line_id"))
+
+
+def drop_exact_duplicates(raw: DataFrame) -> DataFrame:
+    """The first line (smallest line_id) of each group of equal lines, exactly as written.
+
+    The kept ids are matched back to the lines with a semi-join on line_id, a
+    unique key, so the join has no hot key however large a group is.
+    """
+    kept = first_of_equal_lines(raw).select("line_id")
+    return raw.join(kept, "line_id", "left_semi")
 
 
 def has_customer() -> Column:
-    return null_if_token(F.col("customer_id")).isNotNull()
+    """Customer present; expects markers already turned into nulls."""
+    return F.col("customer_id").isNotNull()
 
 
 def has_description() -> Column:
-    return null_if_token(F.col("description")).isNotNull()
+    """Description present; expects markers already turned into nulls."""
+    return F.col("description").isNotNull()
 
 
 def is_cancelled(prefix: str = CANCELLED_PREFIX) -> Column:
@@ -160,7 +163,7 @@ def _parse_checked(df: DataFrame) -> DataFrame:
 
 def clean(raw: DataFrame, max_quantity: int = MAX_QUANTITY, prefix: str = CANCELLED_PREFIX) -> DataFrame:
     """Clean lines with amount and calendar columns: the input of every load."""
-    deduped = drop_exact_duplicates(raw)
+    deduped = first_of_equal_lines(raw)
     kept = deduped.filter(has_customer()).filter(has_description())
     parsed = _parse_checked(kept)
     survivors = parsed.filter(~is_cancelled(prefix)).filter(is_positive()).filter(within_cap(max_quantity))
@@ -187,7 +190,7 @@ def clean(raw: DataFrame, max_quantity: int = MAX_QUANTITY, prefix: str = CANCEL
 def _first_failed_rule(max_quantity: int, prefix: str) -> Column:
     """Name of the first rule a deduplicated line fails, or null if it is clean."""
     parse_ok = parse_invoice_time(F.col("invoice_date")).isNotNull() | F.col("invoice_date").isNull()
-    customer_ok = parsed_customer(F.col("customer_id")).isNotNull()
+    customer_ok = F.col("customer_id").try_cast("int").isNotNull() | parsed_customer(F.col("customer_id")).isNotNull()
     return (
         F.when(~has_customer(), F.lit("missing_customer"))
         .when(~has_description(), F.lit("missing_description"))
@@ -205,7 +208,7 @@ def rejected_lines(raw: DataFrame, max_quantity: int = MAX_QUANTITY, prefix: str
     Repeats are found by an anti-join on line_id against the kept lines, a
     unique key, so the join has no hot key however large a duplicate group is.
     """
-    deduped = drop_exact_duplicates(raw)
+    deduped = first_of_equal_lines(raw)
     repeats = raw.select("line_id").join(deduped.select("line_id"), "line_id", "left_anti")
     repeats = repeats.withColumn("rule", F.lit("duplicate"))
     failed = deduped.select("line_id", _first_failed_rule(max_quantity, prefix).alias("rule"))
@@ -214,7 +217,7 @@ def rejected_lines(raw: DataFrame, max_quantity: int = MAX_QUANTITY, prefix: str
 
 def cleaning_funnel(raw: DataFrame, max_quantity: int = MAX_QUANTITY, prefix: str = CANCELLED_PREFIX) -> DataFrame:
     """Lines left and removed after each rule, with the share of raw lines kept."""
-    deduped = drop_exact_duplicates(raw)
+    deduped = first_of_equal_lines(raw)
     rule = _first_failed_rule(max_quantity, prefix)
     counts = deduped.select(rule.alias("rule")).agg(
         F.count(F.lit(1)).alias("deduped"),

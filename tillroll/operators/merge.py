@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from tillroll.functions.money import stored_amount, stored_price
 from tillroll.operators.dimensions import product_figures, sale_dates, with_date_attributes
-from tillroll.operators.sequence import number_by_key, number_by_order
+from tillroll.operators.sequence import key_bounds, number_by_key, number_by_order
 from tillroll.schemas import CUSTOMER_COLUMNS, DATE_COLUMNS, FACT_COLUMNS
 
 
@@ -120,7 +120,8 @@ def resolve_facts(clean_lines: DataFrame, customers: DataFrame, products: DataFr
     lines = lines.join(customers.select("customer_id"), "customer_id", "left_semi")
     lines = lines.join(products.select("stock_code", "product_id"), "stock_code")
     lines = lines.join(F.broadcast(dates.select(F.col("full_date").alias("_day"), "date_id")), "_day")
-    numbered = number_by_key(lines, "line_id", "transaction_id", start_id)
+    bounds = key_bounds(clean_lines, "line_id")
+    numbered = number_by_key(lines, "line_id", "transaction_id", start_id, bounds)
     return numbered.select(*FACT_COLUMNS)
 
 

@@ -158,3 +158,30 @@ def repeated_loads(facts: DataFrame) -> DataFrame:
         (F.sum("_n") - F.count(F.lit(1))).cast("bigint").alias("repeated_rows"),
     )
     return agg.orderBy("year", "month")
+
+
+def exploratory_profile(lines: DataFrame) -> DataFrame:
+    """First look at an export read with inferred types, one (measure, value) row per measure.
+
+    Expects the header names of an export (InvoiceNo ... Country). Counts are
+    plain digits; the date range compares InvoiceDate as text, as read.
+    """
+    cols = lines.columns
+    groups = lines.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    repeats = groups.select(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint")).scalar()
+    agg = lines.agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.count_if(F.col(c).isNull()).alias(f"missing_{c}") for c in cols],
+        F.count_distinct("CustomerID").alias("unique_customers"),
+        F.count_distinct("StockCode").alias("unique_products"),
+        F.count_distinct("Country").alias("countries"),
+        F.min("InvoiceDate").alias("first_date"),
+        F.max("InvoiceDate").alias("last_date"),
+    )
+    measures = (
+        [("rows", F.col("rows")), ("columns", F.lit(len(cols))), ("duplicate_rows", repeats)]
+        + [(f"missing_{c}", F.col(f"missing_{c}")) for c in cols]
+        + [(m, F.col(m)) for m in ("unique_customers", "unique_products", "countries", "first_date", "last_date")]
+    )
+    pairs = [F.struct(F.lit(name).alias("measure"), value.cast("string").alias("value")) for name, value in measures]
+    return agg.select(_rows(*pairs))

@@ -31,13 +31,21 @@ def _attach_offsets(sliced: DataFrame, order_cols: list[str], id_col: str, start
     return out.withColumn(id_col, ident).drop("_slice", "_pos", "_offset")
 
 
-def number_by_key(df: DataFrame, key: str, id_col: str, start: int = 0) -> DataFrame:
+def key_bounds(df: DataFrame, key: str) -> tuple[int | None, int | None]:
+    """Smallest and largest value of an integral key (one scalar pair)."""
+    lo, hi = df.agg(F.min(key), F.max(key)).first()
+    return lo, hi
+
+
+def number_by_key(df: DataFrame, key: str, id_col: str, start: int = 0, bounds: tuple | None = None) -> DataFrame:
     """Add id_col = start + 1, 2, ... in ascending order of a unique integral key.
 
     Slices are fixed-width ranges of the key. As the key is unique, a slice
-    holds at most its width in rows, so no slice can be skewed.
+    holds at most its width in rows, so no slice can be skewed. bounds may be
+    any range that contains every key (for example the bounds of the table the
+    rows were filtered from), which spares a pass over df.
     """
-    lo, hi = df.agg(F.min(key), F.max(key)).first()
+    lo, hi = bounds if bounds is not None else key_bounds(df, key)
     if lo is None:
         return df.withColumn(id_col, F.lit(None).cast("bigint"))
     width = max(MIN_SLICE_WIDTH, math.ceil((hi - lo + 1) / MAX_SLICES))

@@ -14,7 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F, types as T
 
 from tillroll.operators.cleaning import clean
-from tillroll.operators.dimensions import build_customers, build_products, sale_dates
+from tillroll.operators.dimensions import build_customers
 from tillroll.operators.merge import (
     append_facts,
     max_id,
@@ -65,8 +65,8 @@ def plan_load(clean_lines: DataFrame, star: Star, load_ts: datetime, fact_start:
 
 
 def planned_star(raw: DataFrame, star: Star, load_ts: datetime) -> Star:
-    """The warehouse a load of raw would leave, as lazy DataFrames."""
-    planned = plan_load(clean(raw), star, load_ts)
+    """The warehouse a load of raw would leave; the clean lines are checkpointed once."""
+    planned = plan_load(reliable_checkpoint(clean(raw)), star, load_ts)
     return Star(
         customers=planned.customers,
         products=planned.products,
@@ -90,17 +90,17 @@ def load_batch(raw: DataFrame, warehouse: Warehouse, load_ts: datetime | None =
 
     # Clean once; the checkpoint validates every line before any write.
     lines = reliable_checkpoint(clean(raw))
-    counters = {
-        "rows_extracted": int(extracted.get["n"]),
-        "rows_after_cleaning": lines.count(),
-        "dates_loaded": sale_dates(lines).count(),
-    }
+    batch = lines.agg(
+        F.count(F.lit(1)).alias("rows_after_cleaning"),
+        F.count_distinct(F.to_date("invoice_date")).alias("dates_loaded"),
+        F.count_distinct("customer_id").alias("customers_loaded"),
+        F.count_distinct("stock_code").alias("products_loaded"),
+    ).first()
+    counters = {"rows_extracted": int(extracted.get["n"]), **{k: int(v) for k, v in batch.asDict().items()}}
 
     # Dimensions: write each merged table as a new version, then read it back.
     star = warehouse.star()
     batch_customers = build_customers(lines)
-    counters["customers_loaded"] = batch_customers.count()
-    counters["products_loaded"] = lines.select("stock_code").distinct().count()
     customers = warehouse.replace("dim_customers", merge_customers(star.customers, batch_customers, ts))
     products = warehouse.replace("dim_products", merge_products(star.products, lines, ts))
     dates = warehouse.replace("dim_dates", merge_dates(star.dates, lines, ts))

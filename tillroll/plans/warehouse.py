@@ -38,11 +38,12 @@ _LOG_SCHEMA = T.StructType(
 class Warehouse:
     """Tables of one star schema under `root`, opened on top of seed tables."""
 
-    def __init__(self, spark: SparkSession, root: str, seed: Star):
+    def __init__(self, spark: SparkSession, root: str, seed: Star, new: bool = False):
+        """Open the warehouse under root; new=True for a folder nothing was written to yet."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.seed = seed
-        self._versions = self._read_log()
+        self._versions = {} if new else self._read_log()
 
     # -- commit log -------------------------------------------------------
     def _log_path(self) -> str:

@@ -30,7 +30,7 @@ from tillroll.sources.tables import read_lines, read_star
 
 
 def open_warehouse(spark: SparkSession, tables_dir: str, label: str) -> Warehouse:
-    return Warehouse(spark, new_run_folder(spark, label), read_star(spark, tables_dir))
+    return Warehouse(spark, new_run_folder(spark, label), read_star(spark, tables_dir), new=True)
 
 
 def run_load_run(spark: SparkSession, tables_dir: str, load_ts: datetime | None = None) -> DataFrame:
