@@ -134,3 +134,34 @@ def write_clustered(facts: DataFrame, path: str, year_column: str = "invoice_yea
     laid_out = keyed.repartitionByRange(n, "invoice_date").sortWithinPartitions(year_column, "invoice_date")
     laid_out.write.mode("overwrite").partitionBy(year_column).parquet(path)
     return facts.sparkSession.read.parquet(path)
+
+
+# Column types of the four warehouse tables.
+CUSTOMERS_DDL = (
+    "customer_id bigint, country string, first_purchase_date date, last_purchase_date date, "
+    "total_orders int, lifetime_value decimal(12,2), created_at timestamp_ntz, updated_at timestamp_ntz"
+)
+PRODUCTS_DDL = "product_id bigint, stock_code string, description string, unit_price decimal(10,2), created_at timestamp_ntz"
+DATES_DDL = (
+    "date_id bigint, full_date date, year int, quarter int, month int, month_name string, week int, "
+    "day_of_month int, day_of_week int, day_name string, is_weekend boolean, created_at timestamp_ntz"
+)
+FACTS_DDL = (
+    "transaction_id bigint, invoice_no string, customer_id bigint, product_id bigint, date_id bigint, "
+    "invoice_date timestamp_ntz, quantity int, unit_price decimal(10,2), total_amount decimal(12,2), created_at timestamp_ntz"
+)
+
+
+def empty_star(spark: SparkSession, categories: DataFrame | None = None, product_categories: DataFrame | None = None) -> Star:
+    """A warehouse with no rows, to start loading from nothing."""
+    def empty(ddl: str) -> DataFrame:
+        return spark.createDataFrame([], ddl)
+
+    return Star(
+        customers=empty(CUSTOMERS_DDL),
+        products=empty(PRODUCTS_DDL),
+        dates=empty(DATES_DDL),
+        facts=empty(FACTS_DDL),
+        product_categories=product_categories,
+        categories=categories,
+    )
