@@ -102,32 +102,39 @@ def _rule(table: str, name: str, counts: DataFrame) -> DataFrame:
     return counts.select(F.lit(table).alias("table_name"), F.lit(name).alias("constraint_name"), "violations")
 
 
-def _count_rule(table: str, name: str, df: DataFrame, breach: Column) -> DataFrame:
-    return _rule(table, name, df.agg(F.count_if(breach).cast("bigint").alias("violations")))
+def _count_rules(table: str, df: DataFrame, breaches: dict[str, Column]) -> DataFrame:
+    """All row-level rules of one table in a single pass, one row per rule."""
+    agg = df.agg(*[F.count_if(b).cast("bigint").alias(f"_{i}") for i, b in enumerate(breaches.values())])
+    rows = [
+        F.struct(F.lit(table).alias("table_name"), F.lit(name).alias("constraint_name"), F.col(f"_{i}").alias("violations"))
+        for i, name in enumerate(breaches)
+    ]
+    return agg.select(_rows(*rows))
 
 
 def check_constraints(customers: DataFrame, products: DataFrame, dates: DataFrame, facts: DataFrame) -> DataFrame:
-    """Breaches of the declared keys, not-null, length, positivity and amount rules."""
+    """Breaches of the declared keys, not-null, length, positivity and amount rules.
+
+    Each table is read once for its row-level rules and once per key check.
+    """
     amount = F.col("quantity").cast("decimal(10,0)") * F.col("unit_price")
+    fact_rules = {
+        "not_null": F.col("invoice_no").isNull() | F.col("invoice_date").isNull() | F.col("quantity").isNull() | F.col("unit_price").isNull(),
+        "quantity_positive": F.col("quantity") <= 0,
+        "invoice_length": F.char_length("invoice_no") > 50,
+        "amount_matches": ~F.col("total_amount").eqNullSafe(amount),
+    }
     parts = [
         _rule("dim_customers", "pk_customer_id", _key_breaches(customers, "customer_id")),
-        _count_rule("dim_customers", "country_length", customers, F.char_length("country") > 50),
+        _count_rules("dim_customers", customers, {"country_length": F.char_length("country") > 50}),
         _rule("dim_products", "pk_product_id", _key_breaches(products, "product_id")),
         _rule("dim_products", "stock_code_unique", _key_breaches(products, "stock_code")),
-        _count_rule("dim_products", "stock_code_length", products, F.char_length("stock_code") > 50),
+        _count_rules("dim_products", products, {"stock_code_length": F.char_length("stock_code") > 50}),
         _rule("dim_dates", "pk_date_id", _key_breaches(dates, "date_id")),
         _rule("dim_dates", "full_date_unique", _key_breaches(dates, "full_date")),
-        _count_rule("dim_dates", "name_length", dates, (F.char_length("month_name") > 20) | (F.char_length("day_name") > 20)),
+        _count_rules("dim_dates", dates, {"name_length": (F.char_length("month_name") > 20) | (F.char_length("day_name") > 20)}),
         _rule("fact_transactions", "pk_transaction_id", _key_breaches(facts, "transaction_id")),
-        _count_rule(
-            "fact_transactions",
-            "not_null",
-            facts,
-            F.col("invoice_no").isNull() | F.col("invoice_date").isNull() | F.col("quantity").isNull() | F.col("unit_price").isNull(),
-        ),
-        _count_rule("fact_transactions", "quantity_positive", facts, F.col("quantity") <= 0),
-        _count_rule("fact_transactions", "invoice_length", facts, F.char_length("invoice_no") > 50),
-        _count_rule("fact_transactions", "amount_matches", facts, ~F.col("total_amount").eqNullSafe(amount)),
+        _count_rules("fact_transactions", facts, fact_rules),
     ]
     out = parts[0]
     for p in parts[1:]:

@@ -106,15 +106,10 @@ def load_batch(raw: DataFrame, warehouse: Warehouse, load_ts: datetime | None =
     dates = warehouse.replace("dim_dates", merge_dates(star.dates, lines, ts))
 
     # Facts: numbered after the largest id outside this batch.
-    others = warehouse.facts()
-    if batch_id is not None:
-        others = others.filter(~F.col("batch_id").eqNullSafe(batch_id))
-    start = int(others.agg(F.max("transaction_id")).first()[0] or 0)
+    start = warehouse.next_transaction_start(batch_id)
     new_facts = resolve_facts(lines, customers, products, dates, start)
-    appended = Observation("appended")
-    stamped = new_facts.withColumn("created_at", F.lit(ts).cast("timestamp_ntz")).observe(appended, F.count(F.lit(1)).alias("n"))
-    warehouse.write_facts(stamped, batch_id)
-    counters["transactions_loaded"] = int(appended.get["n"])
+    stamped = new_facts.withColumn("created_at", F.lit(ts).cast("timestamp_ntz"))
+    counters["transactions_loaded"] = warehouse.write_facts(stamped, batch_id)
 
     warehouse.refresh_monthly()
     validate(warehouse.facts(), warehouse.table("dim_customers"), warehouse.table("dim_products")).collect()

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F, types as T
 
 from tillroll.operators.reports import monthly_metrics
 from tillroll.schemas import FACT_COLUMNS
@@ -31,6 +31,8 @@ _LOG_SCHEMA = T.StructType(
         T.StructField("table_name", T.StringType()),
         T.StructField("version", T.LongType()),
         T.StructField("committed_at", T.TimestampNTZType()),
+        T.StructField("batch_id", T.StringType()),
+        T.StructField("max_id", T.LongType()),
     ]
 )
 
@@ -43,6 +45,8 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.seed = seed
+        self._fact_ids: list[tuple[str | None, int]] = []
+        self._seed_max: int | None = None
         self._versions = {} if new else self._read_log()
 
     # -- commit log -------------------------------------------------------
@@ -53,16 +57,20 @@ class Warehouse:
         try:
             log = self.spark.read.schema(_LOG_SCHEMA).json(self._log_path())
             rows = log.groupBy("table_name").agg(F.max("version").alias("v")).collect()
+            ids = log.filter(F.col("table_name") == FACTS).select("batch_id", "max_id").collect()
         except Exception as exc:  # no commit yet
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise
             return {}
+        self._fact_ids = [(r["batch_id"], int(r["max_id"])) for r in ids if r["max_id"] is not None]
         return {r["table_name"]: int(r["v"]) for r in rows}
 
-    def _commit(self, table: str, version: int) -> None:
-        entry = self.spark.createDataFrame([(table, version, datetime.now())], _LOG_SCHEMA)
+    def _commit(self, table: str, version: int, batch_id: str | None = None, max_id: int | None = None) -> None:
+        entry = self.spark.createDataFrame([(table, version, datetime.now(), batch_id, max_id)], _LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").json(self._log_path())
         self._versions[table] = version
+        if max_id is not None:
+            self._fact_ids.append((batch_id, max_id))
 
     def _version_path(self, table: str, version: int) -> str:
         return f"{self.root}/{table}/v{version:06d}"
@@ -94,16 +102,31 @@ class Warehouse:
         loaded = self.spark.read.parquet(f"{self.root}/{FACTS}")
         return seed.unionByName(loaded.select(*FACT_COLUMNS, "created_at", "batch_id"))
 
-    def write_facts(self, new_facts: DataFrame, batch_id: str | None = None) -> None:
-        """Append facts, or replace the batch's partition when batch_id is given."""
+    def next_transaction_start(self, batch_id: str | None = None) -> int:
+        """Largest transaction id outside the given batch (all facts for a plain append).
+
+        Each fact write logs its largest id, so only the seed facts are ever
+        scanned for it, once per opened warehouse.
+        """
+        if self._seed_max is None:
+            self._seed_max = int(self.seed.facts.agg(F.max("transaction_id")).first()[0] or 0)
+        logged = [m for b, m in self._fact_ids if batch_id is None or b != batch_id]
+        return max([self._seed_max, *logged])
+
+    def write_facts(self, new_facts: DataFrame, batch_id: str | None = None) -> int:
+        """Append facts, or replace the batch's partition when batch_id is given; returns the rows written."""
+        stats = Observation("facts")
         out = new_facts.select(*FACT_COLUMNS, "created_at", F.lit(batch_id).cast("string").alias("batch_id"))
+        out = out.observe(stats, F.count(F.lit(1)).alias("n"), F.max("transaction_id").alias("max_id"))
         out = out.sortWithinPartitions("invoice_date")
         writer = out.write.partitionBy("batch_id")
         if batch_id is None:
             writer.mode("append").parquet(f"{self.root}/{FACTS}")
         else:
             writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(f"{self.root}/{FACTS}")
-        self._commit(FACTS, self._versions.get(FACTS, 0) + 1)
+        written = stats.get
+        self._commit(FACTS, self._versions.get(FACTS, 0) + 1, batch_id, written["max_id"])
+        return int(written["n"])
 
     def refresh_monthly(self) -> DataFrame:
         """Recompute the monthly rollup from all facts and replace the stored one."""

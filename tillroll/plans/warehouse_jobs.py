@@ -9,13 +9,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillroll.operators.cleaning import clean
 from tillroll.operators.dimensions import build_customers
 from tillroll.operators.merge import (
-    append_facts,
-    max_id,
     merge_customers,
     merge_dates,
     merge_products,
@@ -85,8 +83,8 @@ def run_facts_append(spark: SparkSession, tables_dir: str, load_ts: datetime | N
     customers = merge_customers(star.customers, build_customers(lines), ts)
     products = merge_products(star.products, lines, ts)
     dates = merge_dates(star.dates, lines, ts)
-    new_facts = resolve_facts(lines, customers, products, dates, max_id(star.facts, "transaction_id"))
-    warehouse.write_facts(append_facts(star.facts, new_facts, ts).join(star.facts.select("transaction_id"), "transaction_id", "left_anti"))
+    new_facts = resolve_facts(lines, customers, products, dates, warehouse.next_transaction_start())
+    warehouse.write_facts(new_facts.withColumn("created_at", F.lit(ts).cast("timestamp_ntz")))
     return warehouse.facts().drop("batch_id")
 
 
