@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.money import TOTAL_TYPE
-from tillroll.operators.cleaning import clean
 from tillroll.plans.loading import load_batch
 from tillroll.plans.warehouse import Warehouse
 from tillroll.schemas import RAW_LINES_SCHEMA
@@ -71,8 +70,3 @@ def stream_load_report(spark: SparkSession, warehouse_root: str, seed: Star) ->
         .agg(F.sum("total_amount").cast(TOTAL_TYPE).alias("total_revenue"))
     )
     return log.join(revenue, "file_name", "left").select("file_name", "lines_read", "clean_lines", "facts_appended", "total_revenue")
-
-
-def clean_file(lines: DataFrame) -> DataFrame:
-    """Clean lines of one export file, cleaned on its own."""
-    return clean(lines)
