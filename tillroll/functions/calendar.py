@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime
+
 from pyspark.sql import Column, functions as F
 
 from tillroll.schemas import INVOICE_TIME_FORMAT
@@ -48,3 +50,18 @@ def date_attributes(full_date: Column) -> dict[str, Column]:
         "day_name": day_name(full_date),
         "is_weekend": weekday_monday0(full_date).isin(5, 6),
     }
+
+
+def ntz_literal(value) -> Column:
+    """A timestamp without time zone from a datetime, a date (its midnight) or text.
+
+    Built from text, so neither the session time zone nor the local zone of
+    the Python process can shift it.
+    """
+    if isinstance(value, datetime):
+        text = value.strftime("%Y-%m-%d %H:%M:%S.%f")
+    elif isinstance(value, date):
+        text = value.strftime("%Y-%m-%d 00:00:00")
+    else:
+        text = str(value)
+    return F.lit(text).cast("timestamp_ntz")

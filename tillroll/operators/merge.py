@@ -12,6 +12,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, functions as F
 
+from tillroll.functions.calendar import ntz_literal
 from tillroll.functions.money import stored_amount, stored_price
 from tillroll.operators.dimensions import product_figures, sale_dates, with_date_attributes
 from tillroll.operators.sequence import key_bounds, number_by_key, number_by_order
@@ -19,7 +20,7 @@ from tillroll.schemas import CUSTOMER_COLUMNS, DATE_COLUMNS, FACT_COLUMNS
 
 
 def _ts(value: datetime):
-    return F.lit(value).cast("timestamp_ntz")
+    return ntz_literal(value)
 
 
 def max_id(df: DataFrame, column: str) -> int:

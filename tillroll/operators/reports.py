@@ -13,10 +13,9 @@ skewed sort-merge joins are split by adaptive skew handling.
 
 from __future__ import annotations
 
-from datetime import date, datetime
-
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from tillroll.functions.calendar import ntz_literal
 from tillroll.functions.money import TOTAL_TYPE, rounded_ratio, unrounded_ratio
 from tillroll.schemas import DEFAULT_SEGMENT, SEGMENT_BOUNDS, WEEKDAY_NAMES
 
@@ -211,15 +210,6 @@ def weekday_sales(facts: DataFrame, dates: DataFrame) -> DataFrame:
     return out.orderBy(day_order.asc_nulls_last(), "day_name")
 
 
-def _as_bound(value: date | datetime | str) -> Column:
-    """A range bound as a timestamp; a date alone means midnight at its start."""
-    if isinstance(value, datetime):
-        return F.lit(value).cast("timestamp_ntz")
-    if isinstance(value, date):
-        return F.lit(datetime(value.year, value.month, value.day)).cast("timestamp_ntz")
-    return F.lit(value).cast("timestamp_ntz")
-
-
 def facts_between(facts: DataFrame, start, end, column: str = "invoice_date") -> DataFrame:
     """Facts with start <= invoice time <= end, inclusive.
 
@@ -227,7 +217,7 @@ def facts_between(facts: DataFrame, start, end, column: str = "invoice_date") ->
     that day are excluded. The predicate reaches the Parquet scan as a pushed
     filter, and with facts sorted by invoice time whole row groups are skipped.
     """
-    return facts.filter(F.col(column).between(_as_bound(start), _as_bound(end)))
+    return facts.filter(F.col(column).between(ntz_literal(start), ntz_literal(end)))
 
 
 def product_frequency(facts: DataFrame, products: DataFrame, start, end, min_count: int = 5) -> DataFrame:

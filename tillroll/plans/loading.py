@@ -13,6 +13,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F, types as T
 
+from tillroll.functions.calendar import ntz_literal
 from tillroll.operators.cleaning import clean
 from tillroll.operators.dimensions import build_customers
 from tillroll.operators.merge import (
@@ -108,7 +109,7 @@ def load_batch(raw: DataFrame, warehouse: Warehouse, load_ts: datetime | None =
     # Facts: numbered after the largest id outside this batch.
     start = warehouse.next_transaction_start(batch_id)
     new_facts = resolve_facts(lines, customers, products, dates, start)
-    stamped = new_facts.withColumn("created_at", F.lit(ts).cast("timestamp_ntz"))
+    stamped = new_facts.withColumn("created_at", ntz_literal(ts))
     counters["transactions_loaded"] = warehouse.write_facts(stamped, batch_id)
 
     warehouse.refresh_monthly()

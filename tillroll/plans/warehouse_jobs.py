@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.functions.calendar import ntz_literal
 from tillroll.operators.cleaning import clean
 from tillroll.operators.dimensions import build_customers
 from tillroll.operators.merge import (
@@ -84,7 +85,7 @@ def run_facts_append(spark: SparkSession, tables_dir: str, load_ts: datetime | N
     products = merge_products(star.products, lines, ts)
     dates = merge_dates(star.dates, lines, ts)
     new_facts = resolve_facts(lines, customers, products, dates, warehouse.next_transaction_start())
-    warehouse.write_facts(new_facts.withColumn("created_at", F.lit(ts).cast("timestamp_ntz")))
+    warehouse.write_facts(new_facts.withColumn("created_at", ntz_literal(ts)))
     return warehouse.facts().drop("batch_id")
 
 
