@@ -118,7 +118,9 @@ class Warehouse:
         stats = Observation("facts")
         out = new_facts.select(*FACT_COLUMNS, "created_at", F.lit(batch_id).cast("string").alias("batch_id"))
         out = out.observe(stats, F.count(F.lit(1)).alias("n"), F.max("transaction_id").alias("max_id"))
-        out = out.sortWithinPartitions("invoice_date")
+        # Sorting on the partition column first satisfies the writer's required
+        # order, so Spark keeps the invoice-time order inside each file.
+        out = out.sortWithinPartitions("batch_id", "invoice_date")
         writer = out.write.partitionBy("batch_id")
         if batch_id is None:
             writer.mode("append").parquet(f"{self.root}/{FACTS}")
