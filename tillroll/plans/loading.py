@@ -99,12 +99,13 @@ def load_batch(raw: DataFrame, warehouse: Warehouse, load_ts: datetime | None =
     ).first()
     counters = {"rows_extracted": int(extracted.get["n"]), **{k: int(v) for k, v in batch.asDict().items()}}
 
-    # Dimensions: write each merged table as a new version, then read it back.
+    # Dimensions: write each merged table as a new version and read it back;
+    # the versions are logged together with the facts.
     star = warehouse.star()
     batch_customers = build_customers(lines)
-    customers = warehouse.replace("dim_customers", merge_customers(star.customers, batch_customers, ts))
-    products = warehouse.replace("dim_products", merge_products(star.products, lines, ts))
-    dates = warehouse.replace("dim_dates", merge_dates(star.dates, lines, ts))
+    customers = warehouse.replace("dim_customers", merge_customers(star.customers, batch_customers, ts), staged=True)
+    products = warehouse.replace("dim_products", merge_products(star.products, lines, ts), staged=True)
+    dates = warehouse.replace("dim_dates", merge_dates(star.dates, lines, ts), staged=True)
 
     # Facts: numbered after the largest id outside this batch.
     start = warehouse.next_transaction_start(batch_id)

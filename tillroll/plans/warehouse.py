@@ -46,6 +46,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.seed = seed
         self._fact_ids: list[tuple[str | None, int]] = []
+        self._pending: list[tuple] = []
         self._seed_max: int | None = None
         self._versions = {} if new else self._read_log()
 
@@ -66,8 +67,11 @@ class Warehouse:
         return {r["table_name"]: int(r["v"]) for r in rows}
 
     def _commit(self, table: str, version: int, batch_id: str | None = None, max_id: int | None = None) -> None:
-        entry = self.spark.createDataFrame([(table, version, datetime.now(), batch_id, max_id)], _LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").json(self._log_path())
+        """Log the new version, together with any staged ones, in one log file."""
+        now = datetime.now()
+        rows = [(t, v, now, None, None) for t, v in self._pending] + [(table, version, now, batch_id, max_id)]
+        self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").json(self._log_path())
+        self._pending = []
         self._versions[table] = version
         if max_id is not None:
             self._fact_ids.append((batch_id, max_id))
@@ -86,12 +90,22 @@ class Warehouse:
             return seeds[name]
         raise KeyError(f"table {name} has not been written")
 
-    def replace(self, name: str, df: DataFrame) -> DataFrame:
-        """Write df as the next version of a table and make it current."""
+    def replace(self, name: str, df: DataFrame, staged: bool = False) -> DataFrame:
+        """Write df as the next version of a table and make it current.
+
+        With staged=True the version is current for this warehouse object at
+        once but is logged only with the next commit (the next fact write), so
+        a batch's dimensions become visible to other readers together; if the
+        job dies first, the previous versions stay in force.
+        """
         version = self._versions.get(name, 0) + 1
         path = self._version_path(name, version)
         df.write.mode("overwrite").parquet(path)
-        self._commit(name, version)
+        if staged:
+            self._versions[name] = version
+            self._pending.append((name, version))
+        else:
+            self._commit(name, version)
         return self.spark.read.parquet(path)
 
     def facts(self) -> DataFrame:
