@@ -150,9 +150,19 @@ def normalize_text(df: DataFrame) -> DataFrame:
     )
 
 
+def _parses() -> Column:
+    """True for a line whose date and customer id parse; raises for one that does not."""
+    date_ok = parse_invoice_time(F.col("invoice_date")).isNotNull() | F.col("invoice_date").isNull()
+    customer_ok = parsed_customer(F.col("customer_id")).isNotNull() | F.col("customer_id").isNull()
+    return date_ok & customer_ok
+
+
 def _parse_checked(df: DataFrame) -> DataFrame:
-    # The parse runs on every line that reaches it, like the original step, so
-    # a bad date or customer id fails the job even on a line dropped later.
+    # The check is a filter right after the description rule: filters keep
+    # their order when Catalyst combines them, so every line that survives
+    # the missing-value rules is checked, and a bad date or customer id fails
+    # the job even on a line a later rule would drop.
+    df = df.filter(_parses())
     return df.withColumns(
         {
             "invoice_date": parse_invoice_time(F.col("invoice_date")),
