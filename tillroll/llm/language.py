@@ -78,7 +78,7 @@ def _shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             used = np.flatnonzero(count)
             rows.append((language.as_py(), used, count[used] / max(count.sum(), 1)))
         yield pa.RecordBatch.from_pydict(
-            {"lang": pa.array([r[0] for r in rows], pa.string()), "buckets": pa.array([r[1] for r in rows], pa.list_(pa.int64())), "shares": pa.array([r[2] for r in rows], pa.list_(pa.float64()))}
+            {"lang": pa.array([r[0] for r in rows], pa.string()), "buckets": pa.array([r[1] for r in rows], pa.list_(pa.int32())), "shares": pa.array([r[2] for r in rows], pa.list_(pa.float32()))}
         )
 
 
@@ -103,8 +103,9 @@ def fit_languages(labelled: DataFrame, texts: int = TRAINING_TEXTS) -> LanguageM
     for language, n in sizes.items():
         share = F.when(F.col("lang") == language, min(1.0, texts / len(languages) / n)).otherwise(share)
     chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-    rows = chosen.select("text", "lang").mapInArrow(_shares, "lang string, buckets array<long>, shares array<double>").collect()
-    examples = [(np.array(r.buckets, np.int64), np.array(r.shares) * rarity[r.buckets], languages.index(r.lang)) for r in rows if r.buckets]
+    rows = chosen.select("text", "lang").mapInArrow(_shares, "lang string, buckets array<int>, shares array<float>").toArrow()
+    sparse = zip(rows["lang"].to_pylist(), rows["buckets"], rows["shares"], strict=True)
+    examples = [(b.values.to_numpy(), x.values.to_numpy() * rarity[b.values.to_numpy()], languages.index(y)) for y, b, x in sparse if len(b)]
     order = np.random.default_rng(0).permutation(len(examples))
     examples = [examples[i] for i in order]
     cut = len(examples) // 5

@@ -6,11 +6,16 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.llm.conversations import format_conversations
 from tillroll.llm.decontamination import find_test_items
+from tillroll.llm.html_extraction import extract_main_text
 from tillroll.llm.language import identify_languages
 from tillroll.llm.line_dedup import dedup_lines
 from tillroll.llm.ngram_join import ngram_jaccard_join
 from tillroll.llm.packing import pack_documents
+from tillroll.llm.quality import judge_quality
+from tillroll.llm.secret_scan import secrets_per_document
+from tillroll.llm.substring_dedup import dedup_substrings
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,3 +51,28 @@ def run_ngram_jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
 def run_identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's language, learned from the labelled ones outside the held-out quarter."""
     return identify_languages(_table(spark, folder, "documents"))
+
+
+def run_secrets_per_document(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's secrets: numbers, places and whether they look live."""
+    return secrets_per_document(_table(spark, folder, "documents"))
+
+
+def run_judge_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality measures and whether it is worth keeping."""
+    return judge_quality(_table(spark, folder, "documents"))
+
+
+def run_format_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """The logged conversations that are no snapshot of a longer one, as chat text."""
+    return format_conversations(_table(spark, folder, "conversations"))
+
+
+def run_dedup_substrings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without its 20-word runs that start earlier: word counts and a digest of what is left."""
+    return dedup_substrings(_table(spark, folder, "documents")).select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def run_extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's main text."""
+    return extract_main_text(_table(spark, folder, "pages"))
