@@ -140,7 +140,7 @@ def _count_in_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _count_across_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shared shingles per set, from the rows that _count_in_block dealt by shingle."""
+    """A row (set_key, seen) for each shared shingle of a set, from the rows that _count_in_block dealt by shingle."""
     table = pa.Table.from_batches(list(batches), pa.schema([("shingle", pa.int64()), ("set_key", pa.int64()), ("seen", pa.int32())]))
     shingle, key, seen = (table.column(c).to_numpy() for c in table.column_names)
     known = seen > 0
@@ -151,8 +151,8 @@ def _count_across_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
     if len(start):
         several = (np.minimum.reduceat(k, start) != np.maximum.reduceat(k, start)) | np.logical_or.reduceat(told, start)
         shared = k[np.repeat(several, np.diff(np.append(start, len(s)))) & ~told]
-    keys, counts = np.unique(shared, return_counts=True)
-    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([key[known], keys])), pa.array(np.concatenate([seen[known].astype(np.int64), counts]))], ["set_key", "seen"])
+    times = np.concatenate([seen[known].astype(np.int64), np.ones(len(shared), np.int64)])
+    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([key[known], shared])), pa.array(times)], ["set_key", "seen"])
 
 
 def _keep_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
