@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 import duckdb
 import pytest
@@ -41,10 +40,7 @@ def tables_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tillroll-test-"))
-    yield session
+    yield build_session("local[4]", shuffle_partitions=8)
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -145,9 +145,9 @@ def check_constraints(customers: DataFrame, products: DataFrame, dates: DataFram
 def find_orphans(facts: DataFrame, customers: DataFrame, products: DataFrame, dates: DataFrame) -> DataFrame:
     """Facts whose non-null key matches no dimension row, per key column."""
     def orphans(col: str, dim: DataFrame) -> DataFrame:
-        keyed = facts.select(col).filter(F.col(col).isNotNull())
-        missing = keyed.join(dim.select(col), col, "left_anti")
-        return missing.agg(F.count(F.lit(1)).alias("orphans")).select(F.lit(col).alias("fk_column"), "orphans")
+        held = facts.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
+        missing = held.join(dim.select(col), col, "left_anti")
+        return missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("orphans")).select(F.lit(col).alias("fk_column"), "orphans")
 
     return orphans("customer_id", customers).unionByName(orphans("product_id", products)).unionByName(orphans("date_id", dates))
 

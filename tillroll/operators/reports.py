@@ -54,11 +54,15 @@ def monthly_metrics(facts: DataFrame, dates: DataFrame) -> DataFrame:
     )
 
 
+def _by_month(monthly: DataFrame) -> DataFrame:
+    """One row per year and month; a month stored under several names is summed."""
+    return monthly.groupBy("year", "month").agg(F.min("month_name").alias("month_name"), _sum_money("total_revenue").alias("total_revenue"))
+
+
 def revenue_yoy(monthly: DataFrame) -> DataFrame:
     """Revenue against the same month of the latest earlier year that has it."""
-    order = [F.col("year").asc_nulls_last(), F.col("month_name").asc_nulls_last()]
-    prev = F.lag("total_revenue").over(Window.partitionBy("month").orderBy(*order))
-    out = monthly.select("year", "month", "month_name", "total_revenue", prev.alias("prev_year_revenue"))
+    prev = F.lag("total_revenue").over(Window.partitionBy("month").orderBy(F.col("year").asc_nulls_last()))
+    out = _by_month(monthly).select("year", "month", "month_name", "total_revenue", prev.alias("prev_year_revenue"))
     return out.withColumn("yoy_growth_pct", growth_pct(F.col("total_revenue"), F.col("prev_year_revenue")))
 
 
@@ -68,9 +72,9 @@ def revenue_mom(monthly: DataFrame) -> DataFrame:
     The window has no partition key, but it runs over the monthly rollup,
     whose size is bounded by the number of months, never over facts.
     """
-    order = [F.col(c).asc_nulls_last() for c in ("year", "month", "month_name")]
+    order = [F.col(c).asc_nulls_last() for c in ("year", "month")]
     prev = F.lag("total_revenue").over(Window.orderBy(*order))
-    out = monthly.select("year", "month", "total_revenue", prev.alias("prev_month_revenue"))
+    out = _by_month(monthly).select("year", "month", "total_revenue", prev.alias("prev_month_revenue"))
     return out.withColumn("mom_growth_pct", growth_pct(F.col("total_revenue"), F.col("prev_month_revenue")))
 
 
@@ -252,8 +256,7 @@ def facts_enriched(
         facts.select("transaction_id", "invoice_no", "invoice_date", "quantity", "total_amount", "date_id", "customer_id", "product_id")
         .join(dates.select("date_id", "full_date", "year", "month", "day_name"), "date_id", "left")
         .join(customers.select("customer_id", "country"), "customer_id", "left")
-        .join(products.select("product_id", "stock_code", "description"), "product_id", "left")
-        .join(cats, "stock_code", "left")
+        .join(products.select("product_id", "stock_code", "description").join(cats, "stock_code", "left"), "product_id", "left")
     )
     return wide.select(
         "transaction_id",

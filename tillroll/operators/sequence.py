@@ -14,6 +14,8 @@ import math
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from tillroll.session import reliable_checkpoint
+
 # Slices for integral keys: at most this many, and at least this many key values
 # wide, so the offset table stays small and each slice fits one task.
 MAX_SLICES = 1 << 16
@@ -58,8 +60,9 @@ def number_by_order(df: DataFrame, order_cols: list[str], id_col: str, start: in
 
     For keys that are not integers (stock codes): rows are range-partitioned on
     the sort columns, which samples the key to balance slices, and each range
-    partition becomes one slice.
+    partition becomes one slice. The slices are stored before they are counted
+    and numbered: a second sampling could cut them elsewhere.
     """
     n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order_cols).withColumn("_slice", F.spark_partition_id())
-    return _attach_offsets(ranged, list(order_cols), id_col, start)
+    return _attach_offsets(reliable_checkpoint(ranged), list(order_cols), id_col, start)

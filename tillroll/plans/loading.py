@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from tillroll.functions.calendar import ntz_literal
 from tillroll.operators.cleaning import clean
@@ -86,9 +86,6 @@ def load_batch(raw: DataFrame, warehouse: Warehouse, load_ts: datetime | None =
     id of the other batches, so a retry gives the same table.
     """
     ts = load_time(load_ts)
-    extracted = Observation("extracted")
-    raw = raw.observe(extracted, F.count(F.lit(1)).alias("n"))
-
     # Clean once; the checkpoint validates every line before any write.
     lines = reliable_checkpoint(clean(raw))
     batch = lines.agg(
@@ -97,7 +94,7 @@ def load_batch(raw: DataFrame, warehouse: Warehouse, load_ts: datetime | None =
         F.count_distinct("customer_id").alias("customers_loaded"),
         F.count_distinct("stock_code").alias("products_loaded"),
     ).first()
-    counters = {"rows_extracted": int(extracted.get["n"]), **{k: int(v) for k, v in batch.asDict().items()}}
+    counters = {"rows_extracted": raw.count(), **{k: int(v) for k, v in batch.asDict().items()}}
 
     # Dimensions: write each merged table as a new version and read it back;
     # the versions are logged together with the facts.

@@ -96,18 +96,23 @@ FROM warehouse_facts f JOIN warehouse_dates d ON f.date_id = d.date_id
 GROUP BY d.year, d.month, d.month_name
 """
 
+_BY_MONTH = f"""
+SELECT year, month, min(month_name) AS month_name, CAST(sum(total_revenue) AS DECIMAL(22,2)) AS total_revenue
+FROM ({_MONTHLY}) GROUP BY year, month
+"""
+
 MONTHLY_METRICS_SQL = _MONTHLY + " ORDER BY year, month"
 
 REVENUE_YOY_SQL = f"""
-WITH m AS ({_MONTHLY}),
+WITH m AS ({_BY_MONTH}),
 l AS (SELECT year, month, month_name, total_revenue,
-             lag(total_revenue) OVER (PARTITION BY month ORDER BY year, month_name) AS prev_year_revenue FROM m)
+             lag(total_revenue) OVER (PARTITION BY month ORDER BY year) AS prev_year_revenue FROM m)
 SELECT *, {growth('total_revenue', 'prev_year_revenue')} AS yoy_growth_pct FROM l ORDER BY year, month
 """
 
 REVENUE_MOM_SQL = f"""
-WITH m AS ({_MONTHLY}),
-l AS (SELECT year, month, total_revenue, lag(total_revenue) OVER (ORDER BY year, month, month_name) AS prev_month_revenue FROM m)
+WITH m AS ({_BY_MONTH}),
+l AS (SELECT year, month, total_revenue, lag(total_revenue) OVER (ORDER BY year, month) AS prev_month_revenue FROM m)
 SELECT *, {growth('total_revenue', 'prev_month_revenue')} AS mom_growth_pct FROM l ORDER BY year, month
 """
 

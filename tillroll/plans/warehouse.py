@@ -5,10 +5,11 @@ table it is reading. Each dimension is therefore written as a new version
 folder and then committed in a small log; readers take the latest committed
 version, so a job that dies mid-write leaves the previous version in force.
 
-Facts are partitioned by batch_id and sorted by invoice time inside each
-file. A load without a batch id appends; a load with one replaces exactly that
-batch's partition (dynamic partition overwrite), which makes retried and
-restarted loads idempotent. Facts stored before the warehouse was opened (the
+Each fact write has a folder of its own, sorted by invoice time inside each
+file, and only committed folders are read, so a job that dies before its commit
+leaves no facts behind. A load without a batch id appends; of the loads with
+one batch id only the latest counts, which makes retried and restarted loads
+idempotent, also when a batch has become empty. Facts stored before the warehouse was opened (the
 seed) form the batch with a null id.
 """
 
@@ -16,7 +17,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from tillroll.operators.reports import monthly_metrics
 from tillroll.schemas import FACT_COLUMNS
@@ -45,7 +46,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.seed = seed
-        self._fact_ids: list[tuple[str | None, int]] = []
+        self._fact_writes: list[tuple[int, str | None, int | None]] = []  # version, batch_id, largest id
         self._pending: list[tuple] = []
         self._seed_max: int | None = None
         self._versions = {} if new else self._read_log()
@@ -58,12 +59,12 @@ class Warehouse:
         try:
             log = self.spark.read.schema(_LOG_SCHEMA).json(self._log_path())
             rows = log.groupBy("table_name").agg(F.max("version").alias("v")).collect()
-            ids = log.filter(F.col("table_name") == FACTS).select("batch_id", "max_id").collect()
+            writes = log.filter(F.col("table_name") == FACTS).select("version", "batch_id", "max_id").collect()
         except Exception as exc:  # no commit yet
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise
             return {}
-        self._fact_ids = [(r["batch_id"], int(r["max_id"])) for r in ids if r["max_id"] is not None]
+        self._fact_writes = [(int(r["version"]), r["batch_id"], r["max_id"]) for r in writes]
         return {r["table_name"]: int(r["v"]) for r in rows}
 
     def _commit(self, table: str, version: int, batch_id: str | None = None, max_id: int | None = None) -> None:
@@ -73,8 +74,8 @@ class Warehouse:
         self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").json(self._log_path())
         self._pending = []
         self._versions[table] = version
-        if max_id is not None:
-            self._fact_ids.append((batch_id, max_id))
+        if table == FACTS:
+            self._fact_writes.append((version, batch_id, max_id))
 
     def _version_path(self, table: str, version: int) -> str:
         return f"{self.root}/{table}/v{version:06d}"
@@ -113,7 +114,9 @@ class Warehouse:
         seed = self.seed.facts.select(*FACT_COLUMNS, "created_at", F.lit(None).cast("string").alias("batch_id"))
         if FACTS not in self._versions:
             return seed
-        loaded = self.spark.read.parquet(f"{self.root}/{FACTS}")
+        latest = {batch: version for version, batch, _ in sorted(self._fact_writes, key=lambda w: w[0]) if batch is not None}
+        current = [v for v, batch, _ in self._fact_writes if batch is None or latest[batch] == v]
+        loaded = self.spark.read.schema(seed.schema).parquet(*[self._version_path(FACTS, v) for v in sorted(current)])
         return seed.unionByName(loaded.select(*FACT_COLUMNS, "created_at", "batch_id"))
 
     def next_transaction_start(self, batch_id: str | None = None) -> int:
@@ -124,25 +127,18 @@ class Warehouse:
         """
         if self._seed_max is None:
             self._seed_max = int(self.seed.facts.agg(F.max("transaction_id")).first()[0] or 0)
-        logged = [m for b, m in self._fact_ids if batch_id is None or b != batch_id]
+        logged = [m for _, b, m in self._fact_writes if m is not None and (batch_id is None or b != batch_id)]
         return max([self._seed_max, *logged])
 
     def write_facts(self, new_facts: DataFrame, batch_id: str | None = None) -> int:
-        """Append facts, or replace the batch's partition when batch_id is given; returns the rows written."""
-        stats = Observation("facts")
+        """Append facts, or replace the batch's facts when batch_id is given; returns the rows written."""
+        version = self._versions.get(FACTS, 0) + 1
+        path = self._version_path(FACTS, version)
         out = new_facts.select(*FACT_COLUMNS, "created_at", F.lit(batch_id).cast("string").alias("batch_id"))
-        out = out.observe(stats, F.count(F.lit(1)).alias("n"), F.max("transaction_id").alias("max_id"))
-        # Sorting on the partition column first satisfies the writer's required
-        # order, so Spark keeps the invoice-time order inside each file.
-        out = out.sortWithinPartitions("batch_id", "invoice_date")
-        writer = out.write.partitionBy("batch_id")
-        if batch_id is None:
-            writer.mode("append").parquet(f"{self.root}/{FACTS}")
-        else:
-            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(f"{self.root}/{FACTS}")
-        written = stats.get
-        self._commit(FACTS, self._versions.get(FACTS, 0) + 1, batch_id, written["max_id"])
-        return int(written["n"])
+        out.sortWithinPartitions("invoice_date").write.mode("overwrite").parquet(path)
+        rows, max_id = self.spark.read.schema(out.schema).parquet(path).agg(F.count(F.lit(1)), F.max("transaction_id")).first()
+        self._commit(FACTS, version, batch_id, max_id)
+        return int(rows)
 
     def refresh_monthly(self) -> DataFrame:
         """Recompute the monthly rollup from all facts and replace the stored one."""

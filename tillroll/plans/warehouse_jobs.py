@@ -24,7 +24,7 @@ from tillroll.operators.merge import (
 from tillroll.plans.reference_sql import cents, clean_ctes
 from tillroll.plans.loading import counters_frame, load_batch, load_files_as_batches, plan_load
 from tillroll.plans.warehouse import Warehouse, write_clustered
-from tillroll.session import load_time, new_run_folder
+from tillroll.session import load_time, new_run_folder, reliable_checkpoint
 from tillroll.sources.tables import read_lines, read_star
 
 
@@ -32,6 +32,11 @@ def open_warehouse(spark: SparkSession, tables_dir: str, label: str) -> Warehous
     return Warehouse(spark, new_run_folder(spark, label), read_star(spark, tables_dir), new=True)
 
 
+def _clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean lines of a folder, stored once for all uses in a job."""
+    return reliable_checkpoint(clean(read_lines(spark, tables_dir)))
+
+
 def run_load_run(spark: SparkSession, tables_dir: str, load_ts: datetime | None = None) -> DataFrame:
     """Load every raw line as one batch; returns the run counters."""
     warehouse = open_warehouse(spark, tables_dir, "load")
@@ -46,33 +51,33 @@ def run_load_batch_rerun(spark: SparkSession, tables_dir: str, load_ts: datetime
 
 def run_dates_insert_missing(spark: SparkSession, tables_dir: str, load_ts: datetime | None = None) -> DataFrame:
     warehouse = open_warehouse(spark, tables_dir, "dates")
-    merged = merge_dates(warehouse.table("dim_dates"), clean(read_lines(spark, tables_dir)), load_time(load_ts))
+    merged = merge_dates(warehouse.table("dim_dates"), _clean_lines(spark, tables_dir), load_time(load_ts))
     return warehouse.replace("dim_dates", merged)
 
 
 def run_customers_upsert(spark: SparkSession, tables_dir: str, load_ts: datetime | None = None) -> DataFrame:
     warehouse = open_warehouse(spark, tables_dir, "customers")
-    batch = build_customers(clean(read_lines(spark, tables_dir)))
+    batch = build_customers(_clean_lines(spark, tables_dir))
     merged = merge_customers(warehouse.table("dim_customers"), batch, load_time(load_ts))
     return warehouse.replace("dim_customers", merged)
 
 
 def run_products_upsert(spark: SparkSession, tables_dir: str, load_ts: datetime | None = None) -> DataFrame:
     warehouse = open_warehouse(spark, tables_dir, "products")
-    merged = merge_products(warehouse.table("dim_products"), clean(read_lines(spark, tables_dir)), load_time(load_ts))
+    merged = merge_products(warehouse.table("dim_products"), _clean_lines(spark, tables_dir), load_time(load_ts))
     return warehouse.replace("dim_products", merged)
 
 
 def run_surrogate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids for the stock codes of clean lines that the stored products lack."""
     stored = read_star(spark, tables_dir).products
-    return new_product_keys(stored, clean(read_lines(spark, tables_dir)))
+    return new_product_keys(stored, _clean_lines(spark, tables_dir))
 
 
 def run_fact_resolve_keys(spark: SparkSession, tables_dir: str, load_ts: datetime | None = None) -> DataFrame:
     """New facts of all raw lines against the dimensions as merged for that batch."""
     star = read_star(spark, tables_dir)
-    return plan_load(clean(read_lines(spark, tables_dir)), star, load_time(load_ts)).new_facts
+    return plan_load(_clean_lines(spark, tables_dir), star, load_time(load_ts)).new_facts
 
 
 def run_facts_append(spark: SparkSession, tables_dir: str, load_ts: datetime | None = None) -> DataFrame:
@@ -80,7 +85,7 @@ def run_facts_append(spark: SparkSession, tables_dir: str, load_ts: datetime | N
     ts = load_time(load_ts)
     warehouse = open_warehouse(spark, tables_dir, "facts")
     star = warehouse.star()
-    lines = clean(read_lines(spark, tables_dir))
+    lines = _clean_lines(spark, tables_dir)
     customers = merge_customers(star.customers, build_customers(lines), ts)
     products = merge_products(star.products, lines, ts)
     dates = merge_dates(star.dates, lines, ts)

@@ -32,15 +32,16 @@ def _reader(spark: SparkSession, encoding: str, multi_line: bool):
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
+        .option("enforceSchema", False)  # a file whose header differs fails instead of being read by position
     )
 
 
 def _typed(col: str, header: str) -> Column:
-    value = null_if_token(F.col(header))
+    value = null_if_token(F.regexp_replace(header, REPLACEMENT_CHAR, ""))
     if header in _NUMERIC_FIELDS:
         # ANSI casts: a non-numeric quantity or price fails the read.
         return value.cast(_NUMERIC_FIELDS[header]).alias(col)
-    return F.regexp_replace(value, REPLACEMENT_CHAR, "").alias(col)
+    return value.alias(col)
 
 
 def read_transactions(spark: SparkSession, paths: str | list[str], multi_line: bool = False) -> DataFrame:
@@ -89,7 +90,7 @@ def _relative(path_col: Column, root: str) -> Column:
     return F.element_at(F.split(path_col, re.escape(bare + "/")), -1)
 
 
-def read_export_lines(spark: SparkSession, root: str, pattern: str = "**/*.csv") -> DataFrame:
+def read_export_lines(spark: SparkSession, root: str) -> DataFrame:
     """Typed export lines with their file name (below root) and 1-based line number in the file.
 
     Line numbers come without a sort of the whole file into one task: each

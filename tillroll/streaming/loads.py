@@ -1,9 +1,10 @@
 """Loading export files as a stream, one file per batch.
 
-Each landed export file arrives as one micro-batch (maxFilesPerTrigger = 1, in
-landing order). foreachBatch loads it like a batch load with batch_id = the
-file name: clean that file alone, merge the dimensions, replace the batch's
-facts. The stream's checkpoint records which files are done, so a restart
+Each landed file arrives as one micro-batch (maxFilesPerTrigger = 1, in landing
+order). foreachBatch loads the export it belongs to like a batch load with
+batch_id = the export's file name: clean all landed parts of that export, merge
+the dimensions, replace the batch's facts. So an export may come in any number
+of part files. The stream's checkpoint records which files are done, so a restart
 resumes after the last completed file; a file whose batch was interrupted is
 delivered again, and since every step of a batch load replaces rather than
 adds, re-running it leaves the same tables.
@@ -28,6 +29,11 @@ def export_stream(spark: SparkSession, landing_dir: str, files_per_batch: int =
     return spark.readStream.schema(RAW_LINES_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
 
 
+def landed_export(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
+    """All landed lines of one export, however many part files hold them."""
+    return spark.read.schema(RAW_LINES_SCHEMA).parquet(landing_dir).filter(F.col("file_name") == name)
+
+
 def _files_in(batch: DataFrame) -> list[str]:
     # A micro-batch holds at most files_per_batch export files: a short list.
     return [r[0] for r in batch.select("file_name").distinct().orderBy("file_name").collect()]
@@ -48,7 +54,7 @@ def start_stream_load(
 
     def load(batch: DataFrame, epoch: int) -> None:
         for name in _files_in(batch):
-            lines = batch.filter(F.col("file_name") == name)
+            lines = landed_export(spark, landing_dir, name)
             counters = load_batch(lines, warehouse, load_ts, batch_id=name)
             row = (name, counters["rows_extracted"], counters["rows_after_cleaning"], counters["transactions_loaded"])
             entry = spark.createDataFrame([row], "file_name string, lines_read bigint, clean_lines bigint, facts_appended bigint")

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.functions.calendar import month_name
 from tillroll.functions.money import TOTAL_TYPE, stored_amount, unrounded_ratio
 from tillroll.operators.cleaning import clean
-from tillroll.streaming.loads import _files_in, export_stream
+from tillroll.streaming.loads import _files_in, export_stream, landed_export
 
 
 def _replace_partitions(df: DataFrame, path: str, *keys: str) -> None:
@@ -52,7 +52,7 @@ def start_stream_rollup(spark: SparkSession, landing_dir: str, root: str, checkp
 
     def update(batch: DataFrame, epoch: int) -> None:
         for name in _files_in(batch):
-            cleaned = clean(batch.filter(F.col("file_name") == name)).select(
+            cleaned = clean(landed_export(spark, landing_dir, name)).select(
                 F.lit(name).alias("file_name"),
                 "year",
                 "month",
@@ -61,10 +61,10 @@ def start_stream_rollup(spark: SparkSession, landing_dir: str, root: str, checkp
                 "quantity",
                 stored_amount(F.col("quantity"), F.col("unit_price")).alias("amount"),
             )
-            _replace_partitions(cleaned, lines_path, "year", "month", "file_name")
-            touched = [(r[0], r[1]) for r in spark.read.parquet(lines_path).filter(F.col("file_name") == name).select("year", "month").distinct().collect()]
+            touched = [(r[0], r[1]) for r in cleaned.select("year", "month").distinct().collect()]
             if not touched:
                 continue
+            _replace_partitions(cleaned, lines_path, "year", "month", "file_name")
             in_touched = None
             for y, m in touched:
                 cond = (F.col("year") == y) & (F.col("month") == m)
