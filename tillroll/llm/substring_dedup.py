@@ -84,6 +84,17 @@ def _met_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from table.filter(pa.array((times[which] > 1) | table.column("repeats").to_numpy())).drop_columns(["key", "repeats"]).combine_chunks().to_batches()
 
 
+def _repeats(codes: np.ndarray, length: np.ndarray, *order: np.ndarray) -> np.ndarray:
+    """Stretches whose words equal those of a stretch that comes earlier by the given keys, the last of them first."""
+    ends = np.cumsum(length)
+    place = (np.arange(ends[-1]) - np.repeat(ends - length, length)).astype(np.uint64)
+    whole = np.add.reduceat(mix(codes + mix(place)), ends - length) + length.astype(np.uint64)
+    sort = np.lexsort((*order, whole))
+    out = np.zeros(len(length), bool)
+    out[sort[1:]] = whole[sort][1:] == whole[sort][:-1]
+    return out
+
+
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The words of each document's listed stretches.
 
@@ -106,10 +117,7 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ends = np.cumsum(length)
             place = np.arange(ends[-1]) - np.repeat(ends - length, length)
             codes = words.hashes[np.repeat(start, length) + place]
-            whole = np.add.reduceat(mix(codes + mix(place.astype(np.uint64))), ends - length) + length.astype(np.uint64)
-            order = np.lexsort((start - words.first[text], ids[text], whole))
-            fresh = np.ones(len(order), bool)
-            fresh[order[1:]] = whole[order][1:] != whole[order][:-1]
+            fresh = ~_repeats(codes, length, start - words.first[text], ids[text])
             codes = codes.astype(np.uint32).view(np.int32)[np.repeat(fresh, length)]
             offsets = np.concatenate([[0], np.cumsum(np.where(fresh, length, 0))]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
@@ -131,8 +139,11 @@ def _search_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         return
     doc, begin, windows = (table.column(c).to_numpy() for c in ("doc_id", "start", "windows"))
     words = table.column("words").combine_chunks().flatten().to_numpy()
-    _, codes = np.unique(words, return_inverse=True)
     length = windows + WINDOW_WORDS - 1
+    again = _repeats(words.view(np.uint32).astype(np.uint64), length, np.arange(len(length)))
+    yield _runs(doc[again], begin[again], (begin + length)[again])
+    _, codes = np.unique(words[np.repeat(~again, length)], return_inverse=True)
+    doc, begin, windows, length = doc[~again], begin[~again], windows[~again], length[~again]
     ends = np.cumsum(length)
     # Code 0 stands between the stretches, so no match crosses them; their order is that of the corpus.
     text = np.insert(codes + 1, ends, 0)
