@@ -290,3 +290,20 @@ def approx_monthly_customers(facts: DataFrame, dates: DataFrame, rsd: float = 0.
     joined = facts.join(dates.select("date_id", "year", "month"), "date_id")
     agg = joined.groupBy("year", "month").agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers"))
     return agg.orderBy("year", "month")
+
+
+def hot_keys(facts: DataFrame, products: DataFrame, n: int = 20) -> DataFrame:
+    """The n stock codes and the n customers with the most fact rows, with their share of all facts."""
+    total = facts.agg(F.count(F.lit(1)).alias("_all"))
+    # Counting by id first leaves few rows to join, however hot a product is.
+    by_product = facts.groupBy("product_id").agg(F.count(F.lit(1)).alias("fact_rows"))
+    codes = by_product.join(products.select("product_id", "stock_code"), "product_id").select(F.col("stock_code").alias("key_value"), "fact_rows")
+    customers = facts.filter(F.col("customer_id").isNotNull()).groupBy(F.col("customer_id").cast("string").alias("key_value")).agg(F.count(F.lit(1)).alias("fact_rows"))
+
+    def largest(counts: DataFrame, kind: str) -> DataFrame:
+        order = [F.col("fact_rows").desc(), F.col("key_value").asc()]
+        top = counts.orderBy(*order).limit(n)
+        return top.select(F.lit(kind).alias("key_type"), "key_value", "fact_rows", F.row_number().over(Window.orderBy(*order)).alias("rank"))
+
+    top = largest(codes, "stock_code").unionByName(largest(customers, "customer_id"))
+    return top.join(F.broadcast(total)).select("key_type", "key_value", "fact_rows", (F.col("fact_rows") / F.col("_all")).alias("line_share"), "rank")

@@ -78,6 +78,12 @@ def run_table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.table_row_counts(s.customers, s.products, s.dates, s.facts)
 
 
+def run_hot_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The largest stock codes and customers by share of facts, to watch skew as facts grow."""
+    star = read_star(spark, tables_dir)
+    return R.hot_keys(star.facts, star.products)
+
+
 def run_approx_monthly_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     star = read_star(spark, tables_dir)
     return R.approx_monthly_customers(star.facts, star.dates)
@@ -208,3 +214,14 @@ UNION ALL SELECT 'dim_products', count(*) FROM warehouse_products
 UNION ALL SELECT 'dim_dates', count(*) FROM warehouse_dates
 UNION ALL SELECT 'fact_transactions', count(*) FROM warehouse_facts
 """
+
+HOT_KEYS_SQL = """
+WITH keys AS (
+  SELECT 'stock_code' AS key_type, p.stock_code AS key_value FROM warehouse_facts f JOIN warehouse_products p ON f.product_id = p.product_id
+  UNION ALL
+  SELECT 'customer_id', CAST(customer_id AS VARCHAR) FROM warehouse_facts WHERE customer_id IS NOT NULL),
+counted AS (SELECT key_type, key_value, count(*) AS fact_rows FROM keys GROUP BY key_type, key_value),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY key_type ORDER BY fact_rows DESC, key_value) AS rank FROM counted)
+SELECT key_type, key_value, fact_rows, fact_rows / (SELECT count(*) FROM warehouse_facts) AS line_share, CAST(rank AS INTEGER) AS rank
+FROM ranked WHERE rank <= 20
+"""
