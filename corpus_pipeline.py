@@ -26,10 +26,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove repeated runs of lines, and documents of which no text is left."""
-    found = dedup_lines(docs)
+    rest = F.struct(*[c for c in docs.columns if c != "text"]).alias("rest")
+    found = dedup_lines(docs.select("doc_id", "text", rest))
     left = found.where((F.col("n_removed") == 0) | (F.trim("text") != ""))
-    changed = F.when(F.col("n_removed") > 0, F.char_length("text").cast("long")).otherwise(F.col("n_chars"))
-    return left.select(*[changed.alias(c) if c == "n_chars" else F.col(c) for c in docs.columns])
+    columns = {c: F.col("rest")[c] for c in docs.columns if c != "text"} | {"text": F.col("text")}
+    columns["n_chars"] = F.when(F.col("n_removed") > 0, F.char_length("text").cast("long")).otherwise(columns["n_chars"])
+    return left.select(*[columns[c].alias(c) for c in docs.columns])
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -159,7 +159,6 @@ def _find_copies(items: Items, seeds: np.ndarray, least: float):
                 gram = chosen[np.repeat(first[which] - (ends - times), times) + np.arange(ends[-1])]
                 found = _passages(words, np.repeat(own, times), items, gram)
                 order = np.argsort(found[3] - found[2])  # alike widths together
-                ids = block.column("doc_id").to_numpy(zero_copy_only=False)
                 for at in range(0, len(order), ALIGNED_AT_ONCE):
                     text, item, begin, end = (x[order[at : at + ALIGNED_AT_ONCE]] for x in found)
                     score, stop = align(_padded(items.words, items.first[item], items.first[item + 1], 0), _padded(words.hashes, begin, end, 1))
@@ -172,7 +171,7 @@ def _find_copies(items: Items, seeds: np.ndarray, least: float):
                     start = stop - back
                     passage = [bytes(words.data[words.start[a] : words.end[b - 1]]).decode() for a, b in zip(start, stop, strict=True)]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(ids[text]), pa.array(items.ids[item]), pa.array(score / length[item]), pa.array(start - words.first[text]), pa.array(stop - start), pa.array(passage, pa.string())],
+                        [block.column("doc_id").take(pa.array(text)), pa.array(items.ids[item]), pa.array(score / length[item]), pa.array(start - words.first[text]), pa.array(stop - start), pa.array(passage, pa.string())],
                         ["doc_id", "item_id", "score", "first_word", "n_words", "passage"],
                     )
 
@@ -189,7 +188,7 @@ def find_test_items(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_
     one row per passage: doc_id, item_id, score (alignment score per word of the
     item, 1 for a full copy), first_word, n_words and the passage itself. Null
     texts hold nothing; items of fewer than three words are not searched for;
-    equal items are all reported.
+    equal items are all reported. Passages of a row without doc_id have none.
     """
     spark = docs.sparkSession
     count = benchmark.count()
@@ -208,5 +207,5 @@ def find_test_items(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_SCORE) -> DataFrame:
-    """The documents that hold no copy of a test item, with all their columns."""
+    """The documents that hold no copy of a test item, with all their columns. Rows without doc_id stay."""
     return drop_documents(docs, find_test_items(docs, benchmark, least), Stage(docs.sparkSession, "decontamination"))

@@ -53,14 +53,16 @@ def repeated_runs(docs: DataFrame, width: int = WINDOW_LINES) -> DataFrame:
 def dedup_lines(docs: DataFrame, width: int = WINDOW_LINES) -> DataFrame:
     """Documents without the lines of windows that repeat an earlier one.
 
-    docs needs doc_id (long, unique) and text. Windows are compared as they
+    docs needs doc_id (long) and text. Windows are compared as they
     stand in the input: the earliest one, by doc_id and line, stays. A window of
     blank lines never counts as repeated, and a text of fewer lines than the
     window is left alone. Returns all columns of docs with the new text, then
-    n_lines and n_removed (long). A text that loses every line is empty; a null
-    text stays null with no lines.
+    n_lines and n_removed (long), which replace columns of these names. A text
+    that loses every line is empty; a null text stays null with no lines. Rows
+    that repeat a whole document are treated alike, not as copies of each other.
+    Rows without doc_id stay as they are and count for no other document.
     """
-    runs = repeated_runs(docs.select("doc_id", "text"), width)
+    runs = repeated_runs(docs.select("doc_id", "text").where("doc_id is not null"), width)
     whole = docs.select(F.struct("*").alias("doc"))
     found = whole.join(runs.withColumnRenamed("doc_id", "run_of"), F.col("doc.doc_id") == F.col("run_of"), "left")
     lines, cut = _lines(F.col("doc.text")), F.col("line_runs")
@@ -68,13 +70,13 @@ def dedup_lines(docs: DataFrame, width: int = WINDOW_LINES) -> DataFrame:
     def between(k: Column) -> Column:
         """Lines between removed run k - 1 and removed run k."""
         begin = F.when(k > 0, F.get(cut, k - 1)["to"]).otherwise(0)
-        return F.slice(lines, begin + 1, F.coalesce(F.get(cut, k)["from"], F.size(lines)) - begin)
+        return F.slice(lines, begin + 1, F.greatest(F.coalesce(F.get(cut, k)["from"], F.size(lines)) - begin, F.lit(0)))
 
     kept = F.flatten(F.transform(F.sequence(F.lit(0), F.size(cut)), between))
     removed = F.aggregate(cut, F.lit(0), lambda total, run: total + run["to"] - run["from"])
     text = F.when(cut.isNull(), F.col("doc.text")).otherwise(F.array_join(kept, "\n"))
     return found.select(
-        *[text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns],
+        *[text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns if c not in ("n_lines", "n_removed")],
         F.when(F.col("doc.text").isNull(), 0).otherwise(F.size(lines)).cast("long").alias("n_lines"),
         F.coalesce(removed, F.lit(0)).cast("long").alias("n_removed"),
     )

@@ -92,15 +92,15 @@ def _set_keys(sizes: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return mix(total[ends] - total[ends - sizes] + sizes.astype(np.uint64)).view(np.int64)
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     for batch in batches:
         for block in blocks_of(batch, "text"):
-            yield block.column("doc_id").to_numpy(zero_copy_only=False), *shingle_sets(block.column("text"))
+            yield block.column("doc_id"), *shingle_sets(block.column("text"))
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for ids, sizes, hashes in _blocks(batches):
-        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(sizes), pa.array(_set_keys(sizes, hashes))], ["doc_id", "n_shingles", "set_key"])
+        yield pa.RecordBatch.from_arrays([ids, pa.array(sizes), pa.array(_set_keys(sizes, hashes))], ["doc_id", "n_shingles", "set_key"])
 
 
 def _count_in_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,32 +158,34 @@ def _count_across_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
 def _keep_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for ids, sizes, hashes in _blocks(batches):
         offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.ListArray.from_arrays(offsets, pa.array(hashes.view(np.int64)))], ["doc_id", "shingles"])
+        yield pa.RecordBatch.from_arrays([ids, pa.ListArray.from_arrays(offsets, pa.array(hashes.view(np.int64)))], ["doc_id", "shingles"])
 
 
 def ngram_jaccard_join(docs: DataFrame) -> DataFrame:
     """Classes of near-duplicate documents.
 
-    docs needs doc_id (long, unique) and text; other columns are ignored.
-    Returns per document doc_id, n_shingles, component_id (the smallest doc_id
-    reachable by links) and n_links (documents it links with, copies included).
-    A null or empty text has no shingles and links with nothing. An empty table
+    docs needs doc_id (long) and text; other columns are ignored. Returns per
+    row doc_id, n_shingles, component_id (the smallest doc_id reachable by
+    links) and n_links (rows it links with, copies and repeated rows included).
+    A null or empty text has no shingles and links with nothing. A row without
+    doc_id links with nothing either and has no component_id. An empty table
     gives an empty result.
     """
     spark = docs.sparkSession
     stage = Stage(spark, "ngram-join")
     docs = docs.select("doc_id", "text")
     sets = stage.keep(docs.mapInArrow(_describe, "doc_id long, n_shingles long, set_key long"), "sets")
+    named = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
     copies = stage.keep(
-        sets.where("n_shingles > 0").groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")),
+        sets.where(named).groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")),
         "copies",
     )
     found = _linked_sets(docs, copies, stage)
     by_set = copies.join(found, "doc_id", "left").select(
         "set_key", F.coalesce("component_id", "doc_id").alias("component_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
     )
-    alone = sets.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"), F.lit(0).cast("long").alias("n_links"))
-    joined = sets.where("n_shingles > 0").join(by_set, "set_key").select("doc_id", "n_shingles", "component_id", "n_links")
+    alone = sets.where(~named).select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"), F.lit(0).cast("long").alias("n_links"))
+    joined = sets.where(named).join(by_set, "set_key").select("doc_id", "n_shingles", "component_id", "n_links")
     return joined.unionByName(alone)
 
 
@@ -335,6 +337,7 @@ class _Forest:
 def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links of each index: rows (a, b) that connect linked documents, and rows (a, links) with the numbers of documents linked."""
     group, held, index = None, [], None
+    before, before_hashes = None, np.zeros(0, np.int64)
     forest, links = _Forest(), {}
 
     def search(index: InvertedIndex, doc: int, copies: int, hashes: np.ndarray, at: int | None) -> None:
@@ -370,6 +373,9 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     settle()
                 group, held, index = (block, part), [], None
             hashes = values[offsets[row] : offsets[row + 1]]
+            if (block, part, guest, doc) == before and np.array_equal(hashes, before_hashes):
+                continue  # a repeated row; copies counts it
+            before, before_hashes = (block, part, guest, doc), hashes
             if not guest:
                 held.append((doc, copies, hashes.copy()))
                 continue

@@ -89,33 +89,34 @@ def scan_secrets(docs: DataFrame, owner: str = "source", repository: str = "sour
 
 
 def secrets_per_document(docs: DataFrame, owner: str = "source", repository: str = "source") -> DataFrame:
-    """Every document with the numbers and places of its secrets, by kind and by verdict."""
+    """Every document with the numbers and places of its secrets, by kind and by verdict.
+
+    Repeated rows have the same secrets each. A row without doc_id has none
+    here, since they could not be told from those of other such rows;
+    scan_secrets lists them.
+    """
     order = F.array_position(F.array(*[F.lit(k) for k in KINDS]), F.col("kind"))
-    place = F.struct("start", order.alias("order"), "end", "kind")
+    place = F.struct("start", order.alias("order"), "end", "kind", "verdict")
     secrets = scan_secrets(docs, owner, repository)
-    own = secrets.groupBy("doc_id").agg(
-        F.array_sort(F.collect_list(place)).alias("places"),
-        F.count_if(F.col("verdict") == "live").alias("n_live"),
-        F.count_if(F.col("verdict") == "copied").alias("n_copied"),
-    )
+    own = secrets.groupBy("doc_id").agg(F.array_sort(F.collect_set(place)).alias("places"))
 
     def listed(places: Column) -> Column:
         return F.array_join(F.transform(places, lambda p: F.concat_ws(":", p["kind"], p["start"], p["end"])), ",")
 
-    def number(kind: str) -> Column:
-        return F.size(F.filter(places, lambda p: p["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    def number(field: str, value: str) -> Column:
+        return F.size(F.filter(places, lambda p: p[field] == value)).cast("long").alias(f"n_{value}")
 
-    places = F.coalesce("places", F.array().cast("array<struct<start:int,order:bigint,end:int,kind:string>>"))
+    places = F.coalesce("places", F.array().cast("array<struct<start:int,order:bigint,end:int,kind:string,verdict:string>>"))
     base = F.filter(places, lambda p: p["kind"].isin(BASE_KINDS))
     return (
         docs.select("doc_id")
         .join(own, "doc_id", "left")
         .select(
             "doc_id",
-            *[number(k) for k in BASE_KINDS],
+            *[number("kind", k) for k in BASE_KINDS],
             F.sha2(listed(base), 256).alias("base_sha256"),
             listed(places).alias("spans"),
-            F.coalesce("n_live", F.lit(0)).alias("n_live"),
-            F.coalesce("n_copied", F.lit(0)).alias("n_copied"),
+            number("verdict", "live"),
+            number("verdict", "copied"),
         )
     )

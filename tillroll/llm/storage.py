@@ -32,6 +32,7 @@ def drop_documents(docs: DataFrame, rejected: DataFrame, stage: Stage) -> DataFr
 
     The ids are written first, so Spark knows their size when it plans the join
     and moves the texts only where the ids are too many to send to every task.
+    Rows without doc_id cannot be rejected by it and stay.
     """
     ids = stage.keep(rejected.select(F.col("doc_id").alias("rejected_id")).distinct(), "rejected")
     rows = docs.select(F.struct("*").alias("doc"))

@@ -84,15 +84,21 @@ def _met_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from table.filter(pa.array((times[which] > 1) | table.column("repeats").to_numpy())).drop_columns(["key", "repeats"]).combine_chunks().to_batches()
 
 
-def _repeats(codes: np.ndarray, length: np.ndarray, *order: np.ndarray) -> np.ndarray:
-    """Stretches whose words equal those of a stretch that comes earlier by the given keys, the last of them first."""
+def _repeats(codes: np.ndarray, length: np.ndarray, doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Stretches whose words equal those of an earlier one, and which of these stand at another place than the earliest.
+
+    A repeated row holds every stretch a second time at the same place; that is
+    no reason to remove it.
+    """
     ends = np.cumsum(length)
     place = (np.arange(ends[-1]) - np.repeat(ends - length, length)).astype(np.uint64)
     whole = np.add.reduceat(mix(codes + mix(place)), ends - length) + length.astype(np.uint64)
-    sort = np.lexsort((*order, whole))
-    out = np.zeros(len(length), bool)
-    out[sort[1:]] = whole[sort][1:] == whole[sort][:-1]
-    return out
+    sort = np.lexsort((start, doc, whole))
+    again, elsewhere = np.zeros(len(length), bool), np.zeros(len(length), bool)
+    again[sort[1:]] = whole[sort][1:] == whole[sort][:-1]
+    earliest = sort[np.maximum.accumulate(np.where(again[sort], 0, np.arange(len(sort))))]
+    elsewhere[sort] = (doc[sort] != doc[earliest]) | (start[sort] != start[earliest])
+    return again, elsewhere
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,9 +123,11 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ends = np.cumsum(length)
             place = np.arange(ends[-1]) - np.repeat(ends - length, length)
             codes = words.hashes[np.repeat(start, length) + place]
-            fresh = ~_repeats(codes, length, start - words.first[text], ids[text])
-            codes = codes.astype(np.uint32).view(np.int32)[np.repeat(fresh, length)]
-            offsets = np.concatenate([[0], np.cumsum(np.where(fresh, length, 0))]).astype(np.int32)
+            again, elsewhere = _repeats(codes, length, ids[text], start - words.first[text])
+            codes = codes.astype(np.uint32).view(np.int32)[np.repeat(~again, length)]
+            told = ~again | elsewhere
+            text, start, windows, key = text[told], start[told], windows[told], key[told]
+            offsets = np.concatenate([[0], np.cumsum(np.where(again, 0, length)[told])]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(key), pa.array(ids[text]), pa.array((start - words.first[text]).astype(np.int32)), pa.array(windows.astype(np.int32)), pa.ListArray.from_arrays(offsets, pa.array(codes))],
                 ["key", "doc_id", "start", "windows", "words"],
@@ -140,8 +148,8 @@ def _search_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     doc, begin, windows = (table.column(c).to_numpy() for c in ("doc_id", "start", "windows"))
     words = table.column("words").combine_chunks().flatten().to_numpy()
     length = windows + WINDOW_WORDS - 1
-    again = _repeats(words.view(np.uint32).astype(np.uint64), length, np.arange(len(length)))
-    yield _runs(doc[again], begin[again], (begin + length)[again])
+    again, elsewhere = _repeats(words.view(np.uint32).astype(np.uint64), length, doc, begin)
+    yield _runs(doc[elsewhere], begin[elsewhere], (begin + length)[elsewhere])
     _, codes = np.unique(words[np.repeat(~again, length)], return_inverse=True)
     doc, begin, windows, length = doc[~again], begin[~again], windows[~again], length[~again]
     ends = np.cumsum(length)
@@ -173,7 +181,7 @@ def _rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for name, sign in (("begins", 1), ("ends", -1)):
                 listed = block.column(name)
                 own = np.repeat(np.arange(len(listed)), np.diff(listed.offsets.to_numpy()))
-                np.add.at(change, listed.flatten().to_numpy() + words.first[own], sign)
+                np.add.at(change, np.minimum(words.first[own] + listed.flatten().to_numpy(), words.first[own + 1]), sign)
             kept = np.cumsum(change)[:-1] == 0
             texts, removed = [], []
             for a, b in zip(words.first[:-1], words.first[1:], strict=True):
@@ -190,18 +198,21 @@ def _rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def dedup_substrings(docs: DataFrame) -> DataFrame:
     """Texts without the words of 20-word windows that also start earlier.
 
-    docs needs doc_id (long, unique) and text. Earlier means in a document of
+    docs needs doc_id (long) and text. Earlier means in a document of
     smaller doc_id, or before in the same one; windows are judged on the input.
     Returns doc_id, n_words, n_removed, kept_sha256 and text, the words left
-    joined by one space. A null text has no words.
+    joined by one space. A null text has no words. Rows that repeat a whole
+    document are treated alike, not as copies of each other. Rows without doc_id
+    keep all their words and count for no other document.
     """
     stage = Stage(docs.sparkSession, "substring-dedup")
     docs = docs.select("doc_id", "text")
-    outline = docs.mapInArrow(_outline, "key long, doc_id long, start int, windows int, repeats boolean").repartition("key")
+    named = docs.where("doc_id is not null")
+    outline = named.mapInArrow(_outline, "key long, doc_id long, start int, windows int, repeats boolean").repartition("key")
     again = stage.keep(outline.mapInArrow(_met_again, "doc_id long, start int, windows int"), "again")
     size = again.agg(F.coalesce(F.sum(F.col("windows").cast("long") + WINDOW_WORDS - 1), F.lit(0))).first()[0]
     listed = again.groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
-    cut = docs.join(listed, "doc_id").mapInArrow(_cut_out, "key long, doc_id long, start int, windows int, words array<int>")
+    cut = named.join(listed, "doc_id").mapInArrow(_cut_out, "key long, doc_id long, start int, windows int, words array<int>")
     removed = stage.keep(cut.repartition(size // SHARD_WORDS + 1, "key").mapInArrow(_search_shard, "doc_id long, begin int, end int"), "removed")
     runs = removed.groupBy("doc_id").agg(F.collect_list("begin").alias("begins"), F.collect_list("end").alias("ends"))
     none = F.array().cast("array<int>")
