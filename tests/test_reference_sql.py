@@ -28,6 +28,7 @@ PAIRS = {
     "dim_products": (cleaning.run_dim_products, cleaning.BATCH_PRODUCTS_SQL),
     "monthly_metrics": (reporting.run_monthly_metrics, reporting.MONTHLY_METRICS_SQL),
     "hot_key_report": (reporting.run_hot_key_report, reporting.HOT_KEYS_SQL),
+    "customer_repeat_purchase": (reporting.run_customer_repeat_purchase, reporting.REPEAT_PURCHASES_SQL),
     "revenue_yoy": (reporting.run_revenue_yoy, reporting.REVENUE_YOY_SQL),
     "revenue_mom": (reporting.run_revenue_mom, reporting.REVENUE_MOM_SQL),
     "revenue_qoq": (reporting.run_revenue_qoq, reporting.REVENUE_QOQ_SQL),

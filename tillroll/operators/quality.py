@@ -49,10 +49,16 @@ def duplicate_count(raw: DataFrame, columns: list[str] = RAW_FIELDS) -> DataFram
 
 
 def distinct_counts(raw: DataFrame, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
-    """Distinct non-missing customers, stock codes and countries, exact text."""
+    """Distinct non-missing customers, stock codes and countries, exact text.
+
+    Countries are counted exactly even if approximate: there are so few that an
+    estimate wrong by one would be far off, and counting them costs little.
+    """
     names = {"unique_customers": "customer_id", "unique_products": "stock_code", "unique_countries": "country"}
     if approximate:
-        aggs = [F.approx_count_distinct(null_if_token(F.col(c)), rsd).cast("double").alias(a) for a, c in names.items()]
+        values = {a: null_if_token(F.col(c)) for a, c in names.items()}
+        counts = {a: F.count_distinct(v) if a == "unique_countries" else F.approx_count_distinct(v, rsd) for a, v in values.items()}
+        aggs = [n.cast("double").alias(a) for a, n in counts.items()]
     else:
         aggs = [F.count_distinct(null_if_token(F.col(c))).alias(a) for a, c in names.items()]
     return raw.agg(*aggs)

@@ -307,3 +307,26 @@ def hot_keys(facts: DataFrame, products: DataFrame, n: int = 20) -> DataFrame:
 
     top = largest(codes, "stock_code").unionByName(largest(customers, "customer_id"))
     return top.join(F.broadcast(total)).select("key_type", "key_value", "fact_rows", (F.col("fact_rows") / F.col("_all")).alias("line_share"), "rank")
+
+
+#: Days after the first purchase within which a customer counts as returning.
+REPEAT_WINDOWS = (30, 60, 90)
+
+
+def repeat_purchases(facts: DataFrame) -> DataFrame:
+    """Per month of first purchases: customers, and the share of them who buy again within 30, 60 and 90 days.
+
+    Several invoices on the first day are one purchase. Facts are reduced to
+    one row per customer and day before any shuffle, so a busy customer holds a
+    row per calendar day at most.
+    """
+    bought = facts.where("customer_id IS NOT NULL AND invoice_date IS NOT NULL")
+    days = bought.select("customer_id", F.to_date("invoice_date").alias("day")).distinct()
+    by_customer = Window.partitionBy("customer_id").orderBy("day")
+    firsts = days.select(
+        "day",
+        F.datediff(F.lead("day").over(by_customer), F.col("day")).alias("days_to_next"),
+        F.row_number().over(by_customer).alias("nth"),
+    ).where("nth = 1")
+    shares = [(F.count_if(F.col("days_to_next") <= n) / F.count(F.lit(1))).alias(f"repeat_share_{n}") for n in REPEAT_WINDOWS]
+    return firsts.groupBy(F.year("day").alias("year"), F.month("day").alias("month")).agg(F.count(F.lit(1)).alias("customers"), *shares)

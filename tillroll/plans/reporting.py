@@ -84,6 +84,11 @@ def run_hot_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.hot_keys(star.facts, star.products)
 
 
+def run_customer_repeat_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many customers come back within 30, 60 and 90 days, by month of their first purchase."""
+    return R.repeat_purchases(read_star(spark, tables_dir).facts).orderBy("year", "month")
+
+
 def run_approx_monthly_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     star = read_star(spark, tables_dir)
     return R.approx_monthly_customers(star.facts, star.dates)
@@ -215,6 +220,18 @@ UNION ALL SELECT 'dim_dates', count(*) FROM warehouse_dates
 UNION ALL SELECT 'fact_transactions', count(*) FROM warehouse_facts
 """
 
+REPEAT_PURCHASES_SQL = """
+WITH days AS (SELECT DISTINCT customer_id, CAST(invoice_date AS DATE) AS day FROM warehouse_facts WHERE customer_id IS NOT NULL),
+firsts AS (SELECT customer_id, min(day) AS first_day FROM days GROUP BY customer_id),
+gaps AS (SELECT f.customer_id, f.first_day, min(d.day - f.first_day) AS gap
+         FROM firsts f LEFT JOIN days d ON d.customer_id = f.customer_id AND d.day > f.first_day GROUP BY ALL)
+SELECT year(first_day) AS year, month(first_day) AS month, count(*) AS customers,
+       count(*) FILTER (WHERE gap <= 30) / count(*) AS repeat_share_30,
+       count(*) FILTER (WHERE gap <= 60) / count(*) AS repeat_share_60,
+       count(*) FILTER (WHERE gap <= 90) / count(*) AS repeat_share_90
+FROM gaps GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
 HOT_KEYS_SQL = """
 WITH keys AS (
   SELECT 'stock_code' AS key_type, p.stock_code AS key_value FROM warehouse_facts f JOIN warehouse_products p ON f.product_id = p.product_id
