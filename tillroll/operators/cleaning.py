@@ -37,16 +37,19 @@ def with_null_tokens(raw: DataFrame) -> DataFrame:
     return raw.withColumns({c: null_if_token(F.col(c)) for c in TEXT_FIELDS if c in raw.columns})
 
 
-def first_of_equal_lines(raw: DataFrame) -> DataFrame:
+def first_of_equal_lines(raw: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """line_id of the first line of each group equal in all eight raw fields,
     with the fields (missing-value markers as null).
 
+    With columns in `within` (such as file_name), only lines that agree in them
+    are compared.
+
     Nulls compare equal and text compares exactly. min(line_id) is a hash
     aggregate combined map-side, so a large group of repeats is reduced
     before the shuffle.
     """
-    lines = with_null_tokens(raw.select("line_id", *RAW_FIELDS))
-    return lines.groupBy(*RAW_FIELDS).agg(F.min("line_id").alias("line_id"))
+    lines = with_null_tokens(raw.select("line_id", *within, *RAW_FIELDS))
+    return lines.groupBy(*within, *RAW_FIELDS).agg(F.min("line_id").alias("line_id"))
 
 
 def drop_exact_duplicates(raw: DataFrame) -> DataFrame:
@@ -171,11 +174,29 @@ def _parse_checked(df: DataFrame) -> DataFrame:
     )
 
 
-def clean(raw: DataFrame, max_quantity: int = MAX_QUANTITY, prefix: str = CANCELLED_PREFIX) -> DataFrame:
-    """Clean lines with amount and calendar columns: the input of every load."""
-    deduped = first_of_equal_lines(raw)
-    kept = deduped.filter(has_customer()).filter(has_description())
-    parsed = _parse_checked(kept)
+def _parsed_sales(raw: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+    """Parsed lines that are no repeats and have a customer and a description, cancelled ones included."""
+    deduped = first_of_equal_lines(raw, within)
+    return _parse_checked(deduped.filter(has_customer()).filter(has_description()))
+
+
+def cancelled_lines(raw: DataFrame, prefix: str = CANCELLED_PREFIX) -> DataFrame:
+    """The lines that the cleaning drops because their invoice was cancelled, parsed."""
+    return _parsed_sales(raw).filter(is_cancelled(prefix))
+
+
+def clean(
+    raw: DataFrame,
+    max_quantity: int = MAX_QUANTITY,
+    prefix: str = CANCELLED_PREFIX,
+    within: tuple[str, ...] = (),
+) -> DataFrame:
+    """Clean lines with amount and calendar columns: the input of every load.
+
+    within=("file_name",) cleans each export file on its own, in one pass, and
+    keeps that column.
+    """
+    parsed = _parsed_sales(raw, within)
     survivors = parsed.filter(~is_cancelled(prefix)).filter(is_positive()).filter(within_cap(max_quantity))
     out = normalize_text(with_time_features(with_line_total(survivors)))
     return out.select(
@@ -194,6 +215,7 @@ def clean(raw: DataFrame, max_quantity: int = MAX_QUANTITY, prefix: str = CANCEL
         "day",
         "day_of_week",
         "hour",
+        *within,
     )
 
 

@@ -47,15 +47,15 @@ def build_customers(clean_lines: DataFrame) -> DataFrame:
     return agg.withColumn("customer_id", F.col("customer_id").cast("bigint"))
 
 
-def product_figures(clean_lines: DataFrame) -> DataFrame:
-    """Per stock code: first description and the unweighted mean price."""
-    agg = clean_lines.groupBy("stock_code").agg(
+def product_figures(clean_lines: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+    """Per stock code (and the columns in `within`): first description and the unweighted mean price."""
+    agg = clean_lines.groupBy(*within, "stock_code").agg(
         first_in_file_order("description").alias("description"),
         F.sum(exact_price(F.col("unit_price"))).alias("_price_sum"),
         F.count(F.lit(1)).alias("_lines"),
     )
     price = rounded_ratio(F.col("_price_sum"), F.col("_lines"), result_type=STORED_PRICE_TYPE)
-    return agg.select("stock_code", "description", price.alias("unit_price"))
+    return agg.select(*within, "stock_code", "description", price.alias("unit_price"))
 
 
 def build_products(clean_lines: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A load cleans the batch once and checkpoints it to the shared folder (bad
 input fails here, before anything is written), merges the three dimensions,
-resolves and writes the facts, refreshes the monthly rollup and validates.
+resolves and writes the facts, refreshes the months they touch and validates.
 Each stage raises on failure, so later stages write nothing.
 """
 

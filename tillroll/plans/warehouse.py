@@ -34,6 +34,7 @@ _LOG_SCHEMA = T.StructType(
         T.StructField("committed_at", T.TimestampNTZType()),
         T.StructField("batch_id", T.StringType()),
         T.StructField("max_id", T.LongType()),
+        T.StructField("covers", T.LongType()),
     ]
 )
 
@@ -49,6 +50,7 @@ class Warehouse:
         self._fact_writes: list[tuple[int, str | None, int | None]] = []  # version, batch_id, largest id
         self._pending: list[tuple] = []
         self._seed_max: int | None = None
+        self._rolled_up: int | None = None  # fact version that the stored rollup covers
         self._versions = {} if new else self._read_log()
 
     # -- commit log -------------------------------------------------------
@@ -60,22 +62,26 @@ class Warehouse:
             log = self.spark.read.schema(_LOG_SCHEMA).json(self._log_path())
             rows = log.groupBy("table_name").agg(F.max("version").alias("v")).collect()
             writes = log.filter(F.col("table_name") == FACTS).select("version", "batch_id", "max_id").collect()
+            covered = log.filter(F.col("table_name") == ROLLUP).agg(F.max_by("covers", "version")).first()[0]
         except Exception as exc:  # no commit yet
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise
             return {}
         self._fact_writes = [(int(r["version"]), r["batch_id"], r["max_id"]) for r in writes]
+        self._rolled_up = covered
         return {r["table_name"]: int(r["v"]) for r in rows}
 
-    def _commit(self, table: str, version: int, batch_id: str | None = None, max_id: int | None = None) -> None:
+    def _commit(self, table: str, version: int, batch_id: str | None = None, max_id: int | None = None, covers: int | None = None) -> None:
         """Log the new version, together with any staged ones, in one log file."""
         now = datetime.now()
-        rows = [(t, v, now, None, None) for t, v in self._pending] + [(table, version, now, batch_id, max_id)]
+        rows = [(t, v, now, None, None, None) for t, v in self._pending] + [(table, version, now, batch_id, max_id, covers)]
         self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").json(self._log_path())
         self._pending = []
         self._versions[table] = version
         if table == FACTS:
             self._fact_writes.append((version, batch_id, max_id))
+        if table == ROLLUP:
+            self._rolled_up = covers
 
     def _version_path(self, table: str, version: int) -> str:
         return f"{self.root}/{table}/v{version:06d}"
@@ -91,7 +97,7 @@ class Warehouse:
             return seeds[name]
         raise KeyError(f"table {name} has not been written")
 
-    def replace(self, name: str, df: DataFrame, staged: bool = False) -> DataFrame:
+    def replace(self, name: str, df: DataFrame, staged: bool = False, covers: int | None = None) -> DataFrame:
         """Write df as the next version of a table and make it current.
 
         With staged=True the version is current for this warehouse object at
@@ -106,7 +112,7 @@ class Warehouse:
             self._versions[name] = version
             self._pending.append((name, version))
         else:
-            self._commit(name, version)
+            self._commit(name, version, covers=covers)
         return self.spark.read.parquet(path)
 
     def facts(self) -> DataFrame:
@@ -140,9 +146,37 @@ class Warehouse:
         self._commit(FACTS, version, batch_id, max_id)
         return int(rows)
 
+    def _days_changed_since(self, covered: int) -> list[int]:
+        """date_id of every day whose facts were added or replaced after a fact version (one per calendar day at most)."""
+        batches = {batch for version, batch, _ in self._fact_writes if version > covered and batch is not None}
+        changed = [version for version, batch, _ in self._fact_writes if version > covered or batch in batches]
+        if not changed:
+            return []
+        paths = [self._version_path(FACTS, v) for v in sorted(changed)]
+        days = self.spark.read.schema("date_id bigint").parquet(*paths).where("date_id IS NOT NULL").distinct()
+        return [r[0] for r in days.collect()]
+
     def refresh_monthly(self) -> DataFrame:
-        """Recompute the monthly rollup from all facts and replace the stored one."""
-        return self.replace(ROLLUP, monthly_metrics(self.facts(), self.table("dim_dates")))
+        """Bring the stored monthly rollup up to date with all facts.
+
+        The log says which fact version the stored rollup covers. Only months
+        that later loads touched are recomputed, also those of a load that died
+        before its refresh; the others stay as stored. The filter on date_id
+        reaches the Parquet scan, and facts are sorted by time, so the other
+        months' row groups are skipped. Without a stored rollup, all is computed.
+        """
+        facts, dates = self.facts(), self.table("dim_dates")
+        now = self._versions.get(FACTS, 0)
+        if ROLLUP not in self._versions or self._rolled_up is None:
+            return self.replace(ROLLUP, monthly_metrics(facts, dates), covers=now)
+        stored = self.table(ROLLUP)
+        month = ["year", "month", "month_name"]
+        touched = dates.where(F.col("date_id").isin(self._days_changed_since(self._rolled_up))).select(F.struct(*month).alias("touched")).distinct()
+        is_touched = F.struct(*month) == F.col("touched")  # nulls inside structs compare equal
+        touched_dates = dates.join(touched, is_touched, "left_semi")
+        days = [r[0] for r in touched_dates.select("date_id").collect()]
+        fresh = monthly_metrics(facts.where(F.col("date_id").isin(days)), touched_dates)
+        return self.replace(ROLLUP, stored.join(touched, is_touched, "left_anti").unionByName(fresh), covers=now)
 
     def star(self) -> Star:
         return Star(
