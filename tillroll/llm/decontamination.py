@@ -1,6 +1,6 @@
 """Benchmark decontamination: find test items in training texts, also edited ones.
 
-Rare word n-grams of each test item are the seeds that lead to passages of the
+Every three words in a row of a test item are a seed that leads to passages of the
 training texts; a Smith-Waterman alignment of words then tells a copy, whole or
 edited, from a chance hit. Words are compared without case and punctuation.
 """
@@ -19,15 +19,16 @@ from tillroll.llm.storage import Stage, drop_documents
 from tillroll.llm.words import Words, blocks_of, find_words, window_hashes, windows_within_texts
 
 SEED_WORDS = 3
-#: Of so many consecutive n-grams of an item, the rarest one is a seed at least.
-SEED_EVERY = 4
 #: Alignment score per word of the item from which a passage counts as a copy.
 LEAST_SCORE = 0.5
 MISMATCH = GAP = 0.5
 #: Test items searched for in one pass over the texts; more items take more passes.
 ITEMS_PER_PASS = 20_000
-#: Passages aligned at once.
+#: Pairs of a seed in a text and an item that holds it, looked at together; a single text may have more.
+HITS_AT_ONCE = 1_000_000
+#: Passages aligned at once, and the words in them with padding.
 ALIGNED_AT_ONCE = 2_000
+WORDS_AT_ONCE = 1_000_000
 
 
 @dataclass
@@ -61,42 +62,15 @@ def _grams(block: pa.RecordBatch, wanted: np.ndarray) -> tuple[Words, np.ndarray
     return words, own[hit], place[hit]
 
 
-def _count_texts(docs: DataFrame, wanted: np.ndarray) -> np.ndarray:
-    """Number of texts that hold each wanted n-gram."""
+def shared_words(items: np.ndarray, passages: np.ndarray) -> np.ndarray:
+    """Words of each row of items that the same row of passages holds anywhere: no alignment of the two scores more.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(wanted), np.int64)
-        for batch in batches:
-            for block in blocks_of(batch, "text"):
-                words, own, which = _grams(block, wanted)
-                pairs = np.unique(words.text_of_word()[own] * len(wanted) + which)
-                total += np.bincount(pairs % len(wanted), minlength=len(wanted))
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["gram", "texts"])
-
-    out = np.zeros(len(wanted), np.int64)
-    for row in docs.select("text").mapInArrow(count, "gram long, texts long").groupBy("gram").agg(F.sum("texts").alias("texts")).collect():
-        out[row.gram] = row.texts
-    return out
-
-
-def choose_seeds(items: Items, texts: np.ndarray) -> np.ndarray:
-    """Which n-grams of the items are seeds: the rarest of each run of SEED_EVERY in its item.
-
-    However common all n-grams of an item are, it keeps its rarest ones, so an
-    item that many texts hold is still found.
+    Rows are padded as for align.
     """
-    order = np.lexsort((items.place, items.item))
-    item, rarity = items.item[order], texts[order]
-    seed = np.zeros(len(order), bool)
-    starts = np.flatnonzero(np.concatenate([[True], item[1:] != item[:-1]])) if len(item) else np.zeros(0, int)
-    for begin, end in zip(starts, np.append(starts[1:], len(item)), strict=True):
-        for k in range(begin, max(begin + 1, end - SEED_EVERY + 1)):
-            run = rarity[k : min(k + SEED_EVERY, end)]
-            seed[k + int(run.argmin())] = True
-    out = np.zeros(len(order), bool)
-    out[order] = seed
-    return out
+    count = np.zeros(len(items), np.int64)
+    for k in range(items.shape[1]):
+        count += (passages == items[:, k : k + 1]).any(axis=1)
+    return count
 
 
 def align(items: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -141,27 +115,46 @@ def _passages(words: Words, own: np.ndarray, items: Items, gram: np.ndarray) ->
     return text[starts], item[starts], begin[starts], np.maximum.reduceat(end, starts)
 
 
-def _find_copies(items: Items, seeds: np.ndarray, least: float):
+def _find_copies(items: Items, least: float):
     """A function from batches of doc_id and text to the copies found in them."""
-    wanted, first = np.unique(items.gram[seeds], return_index=True)
-    chosen = np.flatnonzero(seeds)
-    several = np.diff(np.append(first, len(chosen)))
+    wanted, first, several = np.unique(items.gram, return_index=True, return_counts=True)
     length = np.diff(items.first)
 
+    def stretches(words: Words, own: np.ndarray, which: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Stretches of some whole texts at a time, in groups of alike widths."""
+        times = several[which]  # items can share an n-gram
+        text = words.text_of_word()[own]
+        pairs = np.concatenate([[0], np.cumsum(times)])
+        bounds = np.append(np.flatnonzero(np.concatenate([[True], text[1:] != text[:-1]])), len(text))
+        at = 0
+        while at < len(bounds) - 1:
+            to = max(at + 1, int(np.searchsorted(pairs[bounds], pairs[bounds[at]] + HITS_AT_ONCE, side="right")) - 1)
+            hits = slice(bounds[at], bounds[to])
+            ends = np.cumsum(times[hits])
+            gram = np.repeat(first[which[hits]] - (ends - times[hits]), times[hits]) + np.arange(ends[-1])
+            found = _passages(words, np.repeat(own[hits], times[hits]), items, gram)
+            width = found[3] - found[2]
+            order = np.argsort(-width)
+            row = 0
+            while row < len(order):
+                rows = min(ALIGNED_AT_ONCE, max(1, WORDS_AT_ONCE // int(width[order[row]])))
+                yield tuple(x[order[row : row + rows]] for x in found)
+                row += rows
+            at = to
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks_of(batch, "text"):
                 words, own, which = _grams(block, wanted)
                 if not len(own):
                     continue
-                times = several[which]  # an n-gram can be a seed of several items
-                ends = np.cumsum(times)
-                gram = chosen[np.repeat(first[which] - (ends - times), times) + np.arange(ends[-1])]
-                found = _passages(words, np.repeat(own, times), items, gram)
-                order = np.argsort(found[3] - found[2])  # alike widths together
-                for at in range(0, len(order), ALIGNED_AT_ONCE):
-                    text, item, begin, end = (x[order[at : at + ALIGNED_AT_ONCE]] for x in found)
-                    score, stop = align(_padded(items.words, items.first[item], items.first[item + 1], 0), _padded(words.hashes, begin, end, 1))
+                for text, item, begin, end in stretches(words, own, which):
+                    copied, passages = _padded(items.words, items.first[item], items.first[item + 1], 0), _padded(words.hashes, begin, end, 1)
+                    likely = np.flatnonzero(shared_words(copied, passages) >= least * length[item])
+                    if not len(likely):
+                        continue
+                    text, item, begin = text[likely], item[likely], begin[likely]
+                    score, stop = align(copied[likely], passages[likely])
                     good = score >= least * length[item]
                     if not good.any():
                         continue
@@ -187,8 +180,9 @@ def find_test_items(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_
     docs needs doc_id (long) and text, benchmark item_id (long) and text. Returns
     one row per passage: doc_id, item_id, score (alignment score per word of the
     item, 1 for a full copy), first_word, n_words and the passage itself. Null
-    texts hold nothing; items of fewer than three words are not searched for;
-    equal items are all reported. Passages of a row without doc_id have none.
+    texts hold nothing; items of fewer than three words are not searched for, and
+    a copy is found if it keeps any three words of its item in a row; equal items
+    are all reported. Passages of a row without doc_id have none.
     """
     spark = docs.sparkSession
     count = benchmark.count()
@@ -199,9 +193,7 @@ def find_test_items(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_
         items = read_items([(r.item_id, r.text) for r in own.where("item_id is not null").select("item_id", "text").distinct().collect()])
         if not len(items.gram):
             continue
-        grams, which = np.unique(items.gram, return_inverse=True)
-        seeds = choose_seeds(items, _count_texts(docs, grams)[which])
-        copies = docs.select("doc_id", "text").mapInArrow(_find_copies(items, seeds, least), COPIES)
+        copies = docs.select("doc_id", "text").mapInArrow(_find_copies(items, least), COPIES)
         found = copies if k == 0 else found.unionByName(copies)
     return found
 
