@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
+from collections import Counter
 
 import numpy as np
 
@@ -11,7 +13,7 @@ from tests.llm.samples import documents, sample_texts
 from tillroll.llm.components import connected_components
 from tillroll.llm.fm_index import FMIndex
 from tillroll.llm.line_dedup import dedup_lines
-from tillroll.llm.ngram_join import InvertedIndex, ngram_jaccard_join
+from tillroll.llm.ngram_join import InvertedIndex, _deal_to_indexes, _search, ngram_jaccard_join
 from tillroll.llm.storage import Stage
 from tillroll.llm.substring_dedup import WINDOW_WORDS, dedup_substrings
 
@@ -54,6 +56,25 @@ def test_probing_and_merging_agree():
         assert set(index.linked(own).tolist()) == linked
 
 
+def links_of_cut_blocks(spark, blocks: list[list[set]], most: int) -> tuple[dict, dict]:
+    """Linked documents per document: found in indexes of about most shingles, and by brute force."""
+    sets = {1000 * b + k: (b, s) for b, block in enumerate(blocks) for k, s in enumerate(block)}
+    members = spark.createDataFrame([(b, doc, 1, sorted(s)) for doc, (b, s) in sets.items()], "block long, doc_id long, copies long, shingles array<long>")
+    dealt = _deal_to_indexes(members, Stage(spark, "test-indexes"), most).repartition("block", "part").sortWithinPartitions("block", "part", "guest", "doc_id")
+    found = Counter()
+    for row in dealt.mapInArrow(_search, "a long, b long, links long").where("links is not null").collect():
+        found[row.a] += row.links
+    expected = {a: sum(a != b and x == y and 100 * len(s & t) >= 75 * len(s | t) for b, (y, t) in sets.items()) for a, (x, s) in sets.items()}
+    return dict(found), {a: n for a, n in expected.items() if n}
+
+
+def test_links_do_not_depend_on_the_size_of_an_index(spark):
+    pick = random.Random(8)
+    block = [set(pick.sample(range(0, 90, 3), 24)) | set(pick.sample(range(1, 90, 3), pick.randrange(4))) for _ in range(150)]
+    found, expected = links_of_cut_blocks(spark, [block], 400)
+    assert found == expected and len(expected) > 50
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(k, k + 1) for k in range(1, 40)] + [(100, k) for k in range(101, 160)]
     found = connected_components(spark.createDataFrame(edges, "a long, b long"), Stage(spark, "test-components")).collect()

@@ -277,9 +277,8 @@ class InvertedIndex:
 
     def linked(self, hashes: np.ndarray) -> np.ndarray:
         """Positions of all sets whose Jaccard similarity with the given set is 0.75 or more."""
-        lists = np.searchsorted(self.shingles, hashes)
-        lists = lists[lists < len(self.shingles)]
-        lists = lists[np.isin(self.shingles[lists], hashes, assume_unique=True)]
+        lists = np.minimum(np.searchsorted(self.shingles, hashes), len(self.shingles) - 1)
+        lists = lists[self.shingles[lists] == hashes]
         size = len(hashes)
         needed = int(least_overlap(size))
         if len(lists) < needed:
