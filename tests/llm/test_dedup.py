@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from tests.llm.samples import documents, sample_texts
 from tillroll.llm.components import connected_components
@@ -75,6 +76,12 @@ def test_links_do_not_depend_on_the_size_of_an_index(spark):
     assert found == expected and len(expected) > 50
 
 
+def test_guests_of_an_index_without_sets_link_elsewhere():
+    columns = {"block": [1, 1, 1, 1], "part": [0, 0, 1, 1], "guest": [True, True, False, False], "doc_id": [5, 6, 5, 6], "copies": [1] * 4, "shingles": [[1, 2, 3, 4]] * 4}
+    rows = [r for found in _search(iter(pa.table(columns).to_batches())) for r in found.to_pylist()]
+    assert {r["a"]: r["links"] for r in rows if r["links"]} == {5: 1, 6: 1}
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(k, k + 1) for k in range(1, 40)] + [(100, k) for k in range(101, 160)]
     found = connected_components(spark.createDataFrame(edges, "a long, b long"), Stage(spark, "test-components")).collect()

@@ -379,6 +379,8 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 held.append((doc, copies, hashes.copy()))
                 continue
             if index is None:
+                if not held:
+                    continue  # no set was dealt to this index
                 index, held = settle(), []
             search(index, doc, copies, hashes, None)
         yield flush()
