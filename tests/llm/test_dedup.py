@@ -9,14 +9,15 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
-from tests.llm.samples import documents, sample_texts
+from tests.llm.samples import documents, prose, sample_texts
 from tillroll.llm.components import connected_components
 from tillroll.llm.fm_index import FMIndex
 from tillroll.llm.line_dedup import dedup_lines
 from tillroll.llm.ngram_join import InvertedIndex, _deal_to_indexes, _search, ngram_jaccard_join
 from tillroll.llm.storage import Stage
-from tillroll.llm.substring_dedup import WINDOW_WORDS, dedup_substrings
+from tillroll.llm.substring_dedup import WINDOW_WORDS, _deal_to_shards, dedup_substrings
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -105,9 +106,9 @@ def test_lines_of_repeated_windows_go(spark):
     assert {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in result.collect()} == expected
 
 
-def test_words_of_repeated_windows_go(spark):
+def without_repeated_windows(texts: list[str | None]) -> dict:
     seen, expected = set(), {}
-    for i, text in enumerate(sample_texts()):
+    for i, text in enumerate(texts):
         words, gone = WORD.findall(text or ""), set()
         for k in range(len(words) - WINDOW_WORDS + 1):
             window = tuple(words[k : k + WINDOW_WORDS])
@@ -115,7 +116,26 @@ def test_words_of_repeated_windows_go(spark):
             seen.add(window)
         kept = " ".join(w for k, w in enumerate(words) if k not in gone)
         expected[i * 3] = (len(words), len(gone), kept, hashlib.sha256(kept.encode()).hexdigest())
-    assert {r.doc_id: (r.n_words, r.n_removed, r.text, r.kept_sha256) for r in dedup_substrings(documents(spark)).collect()} == expected
+    return expected
+
+
+def test_words_of_repeated_windows_go(spark):
+    found = dedup_substrings(documents(spark)).collect()
+    assert {r.doc_id: (r.n_words, r.n_removed, r.text, r.kept_sha256) for r in found} == without_repeated_windows(sample_texts())
+
+
+def test_a_common_phrase_does_not_fill_a_shard(spark):
+    footer = prose(70, 12)
+    texts = sample_texts() + [" ".join(prose(100 + k, 25) + footer + prose(200 + k % 50, 25)) for k in range(60)]
+    docs = documents(spark, texts)
+
+    def largest(most: int) -> int:
+        shards = _deal_to_shards(docs, Stage(spark, "test-shards"), most)
+        return shards.groupBy("key").agg(F.sum(F.greatest(F.size("words"), F.lit(1))).alias("words")).agg(F.max("words")).first()[0]
+
+    assert largest(300) <= 300 < largest(1_000_000)
+    found = dedup_substrings(docs, 300).collect()
+    assert {r.doc_id: (r.n_words, r.n_removed, r.text, r.kept_sha256) for r in found} == without_repeated_windows(texts)
 
 
 def test_backward_search_finds_the_earliest_occurrence():

@@ -5,15 +5,21 @@ runs inside, so equal windows meet in one shard, and neighbouring windows mostly
 travel together as one stretch of words. Stretches whose minimizer occurs once
 go no further. Each shard builds a compressed FM-index over its stretches and
 streams them against it by backward search.
+
+A phrase that very many documents hold in different surroundings would bring all
+of them into one shard. Windows with such a minimizer are dealt one by one, by a
+hash of all their words, so only equal ones meet.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +29,7 @@ from tillroll.llm.words import blocks_of, find_words, mix, window_hashes
 
 WINDOW_WORDS = 20
 MINIMIZER_WORDS = 5
-#: Words in the stretches of one shard.
+#: Words in the stretches of one shard. Minimizers whose stretches hold more are common.
 SHARD_WORDS = 1_000_000
 
 
@@ -75,13 +81,15 @@ def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _met_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of stretches dealt by key, those that can hold a repeated window."""
+def _met_again(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """Of stretches dealt by key, those that can hold a repeated window, and whether all with their key hold more than most words."""
     schema = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int32()), ("windows", pa.int32()), ("repeats", pa.bool_())])
     table = pa.Table.from_batches(list(batches), schema)
     _, which, times = np.unique(table.column("key").to_numpy(), return_inverse=True, return_counts=True)
     if len(which):
-        yield from table.filter(pa.array((times[which] > 1) | table.column("repeats").to_numpy())).drop_columns(["key", "repeats"]).combine_chunks().to_batches()
+        common = np.bincount(which, table.column("windows").to_numpy() + WINDOW_WORDS - 1.0) > most
+        told = table.drop_columns(["key", "repeats"]).append_column("common", pa.array(common[which]))
+        yield from told.filter(pa.array((times[which] > 1) | table.column("repeats").to_numpy())).combine_chunks().to_batches()
 
 
 def _repeats(codes: np.ndarray, length: np.ndarray, doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -93,16 +101,40 @@ def _repeats(codes: np.ndarray, length: np.ndarray, doc: np.ndarray, start: np.n
     ends = np.cumsum(length)
     place = (np.arange(ends[-1]) - np.repeat(ends - length, length)).astype(np.uint64)
     whole = np.add.reduceat(mix(codes + mix(place)), ends - length) + length.astype(np.uint64)
+    return _later(whole, doc, start)
+
+
+def _later(whole: np.ndarray, doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which rows have the hash of an earlier one, and which of these stand at another place than the earliest."""
     sort = np.lexsort((start, doc, whole))
-    again, elsewhere = np.zeros(len(length), bool), np.zeros(len(length), bool)
+    again, elsewhere = np.zeros(len(whole), bool), np.zeros(len(whole), bool)
     again[sort[1:]] = whole[sort][1:] == whole[sort][:-1]
     earliest = sort[np.maximum.accumulate(np.where(again[sort], 0, np.arange(len(sort))))]
     elsewhere[sort] = (doc[sort] != doc[earliest]) | (start[sort] != start[earliest])
     return again, elsewhere
 
 
+def _single_windows(hashes: np.ndarray, start: np.ndarray, windows: np.ndarray, doc: np.ndarray, place: np.ndarray) -> pa.RecordBatch:
+    """The windows of stretches with a common minimizer, as rows of _cut_out: null for words and a hash of the window as key.
+
+    Of equal windows in a block only the earliest is dealt; those at other
+    places repeat it and are settled. So a window found everywhere costs its
+    shard a row per block, not per document.
+    """
+    ends = np.cumsum(windows)
+    step = np.arange(ends[-1]) - np.repeat(ends - windows, windows)
+    key = window_hashes(hashes, WINDOW_WORDS)[np.repeat(start, windows) + step].view(np.int64)
+    doc, place = np.repeat(doc, windows), np.repeat(place, windows) + step
+    again, elsewhere = _later(key, doc, place)
+    told = ~again | elsewhere
+    n = int(told.sum())
+    # Settled rows have an empty list, the others null.
+    words = pa.ListArray.from_arrays(pa.array(np.zeros(n + 1, np.int32)), pa.array([], pa.int32()), mask=pa.array(~again[told]))
+    return pa.RecordBatch.from_arrays([pa.array(key[told]), pa.array(doc[told]), pa.array(place[told].astype(np.int32)), pa.array(np.ones(n, np.int32)), words], ["key", "doc_id", "start", "windows", "words"])
+
+
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words of each document's listed stretches.
+    """The words of each document's listed stretches, and the single windows of those with a common minimizer.
 
     Of equal stretches in a block only the earliest goes to the index. The
     others repeat it, so their windows are settled: they go without words.
@@ -117,6 +149,12 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             wanted = np.sort(listed.flatten().to_numpy() + words.first[own])
             chosen = np.isin(start, wanted, assume_unique=True)
             text, start, windows, key = text[chosen], start[chosen], windows[chosen], key[chosen]
+            listed = block.column("common")
+            own = np.repeat(np.arange(len(ids)), np.diff(listed.offsets.to_numpy()))
+            common = np.isin(start, listed.flatten().to_numpy() + words.first[own])
+            if common.any():
+                yield _single_windows(words.hashes, start[common], windows[common], ids[text[common]], (start - words.first[text])[common])
+                text, start, windows, key = text[~common], start[~common], windows[~common], key[~common]
             if not len(text):
                 continue
             length = windows + WINDOW_WORDS - 1
@@ -136,12 +174,19 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _search_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of words (doc_id, begin, end) in windows that start earlier elsewhere."""
-    kept = []
+    kept, single = [], []
     for batch in batches:
+        alone = batch.column("words").is_null()
+        single.append(batch.select(["key", "doc_id", "start"]).filter(alone))
+        batch = batch.filter(pc.invert(alone))
         begin = batch.column("start").to_numpy()
-        settled = np.diff(batch.column("words").offsets.to_numpy()) == 0
+        settled = pc.list_value_length(batch.column("words")).to_numpy() == 0
         yield _runs(batch.column("doc_id").to_numpy()[settled], begin[settled], (begin + batch.column("windows").to_numpy() + WINDOW_WORDS - 1)[settled])
         kept.append(batch.filter(pa.array(~settled)))
+    if any(len(s) for s in single):
+        key, doc, begin = (c.to_numpy() for c in pa.Table.from_batches(single).columns)
+        _, elsewhere = _later(key, doc, begin)
+        yield _runs(doc[elsewhere], begin[elsewhere], begin[elsewhere] + WINDOW_WORDS)
     table = pa.Table.from_batches(kept).sort_by([("doc_id", "ascending"), ("start", "ascending")]).combine_chunks() if kept else None
     if not table:
         return
@@ -195,7 +240,17 @@ def _rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def dedup_substrings(docs: DataFrame) -> DataFrame:
+def _deal_to_shards(docs: DataFrame, stage: Stage, most: int) -> DataFrame:
+    """Stretches and single windows that can repeat, dealt so that equal windows meet and a shard holds about most words."""
+    outline = docs.mapInArrow(_outline, "key long, doc_id long, start int, windows int, repeats boolean").repartition("key")
+    again = stage.keep(outline.mapInArrow(partial(_met_again, most=most), "doc_id long, start int, windows int, common boolean"), "again")
+    size = again.agg(F.coalesce(F.sum(F.col("windows").cast("long") + WINDOW_WORDS - 1), F.lit(0))).first()[0]
+    listed = again.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list(F.when(F.col("common"), F.col("start"))).alias("common"))
+    cut = docs.join(listed, "doc_id").mapInArrow(_cut_out, "key long, doc_id long, start int, windows int, words array<int>")
+    return cut.repartition(size // most + 1, "key")
+
+
+def dedup_substrings(docs: DataFrame, shard_words: int = SHARD_WORDS) -> DataFrame:
     """Texts without the words of 20-word windows that also start earlier.
 
     docs needs doc_id (long) and text. Earlier means in a document of
@@ -207,13 +262,8 @@ def dedup_substrings(docs: DataFrame) -> DataFrame:
     """
     stage = Stage(docs.sparkSession, "substring-dedup")
     docs = docs.select("doc_id", "text")
-    named = docs.where("doc_id is not null")
-    outline = named.mapInArrow(_outline, "key long, doc_id long, start int, windows int, repeats boolean").repartition("key")
-    again = stage.keep(outline.mapInArrow(_met_again, "doc_id long, start int, windows int"), "again")
-    size = again.agg(F.coalesce(F.sum(F.col("windows").cast("long") + WINDOW_WORDS - 1), F.lit(0))).first()[0]
-    listed = again.groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
-    cut = named.join(listed, "doc_id").mapInArrow(_cut_out, "key long, doc_id long, start int, windows int, words array<int>")
-    removed = stage.keep(cut.repartition(size // SHARD_WORDS + 1, "key").mapInArrow(_search_shard, "doc_id long, begin int, end int"), "removed")
+    shards = _deal_to_shards(docs.where("doc_id is not null"), stage, shard_words)
+    removed = stage.keep(shards.mapInArrow(_search_shard, "doc_id long, begin int, end int"), "removed")
     runs = removed.groupBy("doc_id").agg(F.collect_list("begin").alias("begins"), F.collect_list("end").alias("ends"))
     none = F.array().cast("array<int>")
     joined = docs.join(runs, "doc_id", "left").select("doc_id", "text", F.coalesce("begins", none).alias("begins"), F.coalesce("ends", none).alias("ends"))
