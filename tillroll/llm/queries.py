@@ -13,6 +13,7 @@ from tillroll.llm.language import identify_languages
 from tillroll.llm.line_dedup import dedup_lines
 from tillroll.llm.ngram_join import ngram_jaccard_join
 from tillroll.llm.packing import pack_documents
+from tillroll.llm.personal_data import personal_data_per_document
 from tillroll.llm.quality import judge_quality
 from tillroll.llm.secret_scan import secrets_per_document
 from tillroll.llm.substring_dedup import dedup_substrings
@@ -76,3 +77,8 @@ def run_dedup_substrings(spark: SparkSession, folder: str) -> DataFrame:
 def run_extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's main text."""
     return extract_main_text(_table(spark, folder, "pages"))
+
+
+def run_find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's personal data: numbers of known forms and all places."""
+    return personal_data_per_document(_table(spark, folder, "documents"))
