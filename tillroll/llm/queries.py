@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.llm.collocations import mine_collocations
 from tillroll.llm.conversations import format_conversations
 from tillroll.llm.decontamination import find_test_items
 from tillroll.llm.html_extraction import extract_main_text
@@ -17,6 +18,7 @@ from tillroll.llm.personal_data import personal_data_per_document
 from tillroll.llm.quality import judge_quality
 from tillroll.llm.secret_scan import secrets_per_document
 from tillroll.llm.substring_dedup import dedup_substrings
+from tillroll.llm.token_alignment import align_tokenizers
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -82,3 +84,15 @@ def run_extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
 def run_find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's personal data: numbers of known forms and all places."""
     return personal_data_per_document(_table(spark, folder, "documents"))
+
+
+def run_mine_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The most telling phrases of each language in the documents."""
+    return mine_collocations(_table(spark, folder, "documents"))
+
+
+def run_align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the byte-level and the sentencepiece tokenizer cut each document."""
+    tokenizers = os.environ["TOKENIZER_DIR"]
+    paths = [os.path.join(tokenizers, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return align_tokenizers(_table(spark, folder, "documents"), *paths)

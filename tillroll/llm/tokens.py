@@ -36,7 +36,7 @@ class WordTokenizer:
         pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self._pieces = regex.compile(rf"\n|{pattern}")
         self._special = re.compile("|".join(re.escape(t["content"]) for t in spec["added_tokens"]) or r"(?!)")
-        self._letters = _byte_letters()
+        self._letters = byte_letters()
         self._known: dict[str, list[int]] = {}
 
     def _piece_ids(self, piece: str) -> list[int]:
@@ -81,7 +81,7 @@ class WordTokenizer:
 
 
 @cache
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """The printable letter that byte-level BPE writes for each byte: printable ones stand for themselves, the others follow from 256 on."""
     printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
     rest = [b for b in range(256) if b not in printable]
