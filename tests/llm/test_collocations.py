@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 
 from tests.conftest import tables_dir
+from tillroll.llm import collocations
 from tillroll.llm.collocations import TwoWayIndex, mine_collocations
 
 
@@ -53,7 +54,8 @@ def test_extending_from_both_ends_counts_every_phrase():
         assert dict(zip(phrases, intervals[2].tolist(), strict=True)) == plain
 
 
-def test_equals_a_plain_count_over_several_shards(spark):
+def test_equals_a_plain_count_over_several_shards(spark, monkeypatch):
+    monkeypatch.setattr(collocations, "SUMMED_WORDS", 2000)
     pick = random.Random(11)
     words = ["New", "york", "NEW", "é", "a", "b", "c", "of", "the", "x.y", "über", "É"]
     texts = ["".join(pick.choice(words) + pick.choice([" ", " ", " ", "  ", "\t", ", ", "\n", "; ", "\x0b"]) for _ in range(pick.randrange(120))) for _ in range(150)]

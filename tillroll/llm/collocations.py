@@ -2,16 +2,19 @@
 
 Texts are cut into shards of about equally many words. Each shard gets an
 FM-index over word codes in both directions, and phrases are grown from both
-ends by extending their intervals in it. Only phrases that are frequent in the
-whole corpus can be part of longer ones, so shards learn between the steps
-which of their words and word pairs are: counts are summed across shards, and
-the frequent ones go back to the shards that hold them.
+ends by extending their intervals in it. Only pairs that are frequent in the
+whole corpus can be part of longer phrases. Most pairs are rare, and there are
+nearly as many as words, so shards first exchange short hashes of them with
+their counts and learn which of their pairs may be frequent. A shared hash only
+lets a rare pair through: phrases are then counted by their words.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tillroll.llm.storage import Stage
-from tillroll.llm.words import blocks_of, text_bytes
+from tillroll.llm.words import blocks_of, find_words, mix, text_bytes
 
 #: Words of the longest phrase.
 LONGEST = 5
@@ -31,12 +34,14 @@ LEAST_COUNT = 100
 REPORTED = 2000
 #: Words from which on a shard is closed.
 SHARD_WORDS = 1_000_000
+#: Words whose pairs are summed in one task at most.
+SUMMED_WORDS = 3_000_000
 #: Tasks that rank the phrases of one language before the last ranking.
 SLICES = 64
 
 SHARDS = "shard long, lang string, words array<string>, counts array<long>, codes array<int>"
-INDEX = "shard long, lang string, words array<string>, forward array<int>, backward array<int>"
-PHRASES = "shard long, lang string, phrase string, n long, place int, mirror int"
+PAIRS = "part int, shard long, pairs array<int>, counts array<int>"
+PHRASES = "lang string, phrase string, n long"
 
 _GAP, _BREAK = np.zeros(256, bool), np.zeros(256, bool)
 _BREAK[[ord(c) for c in ".,;:!?\n\v\f\r"]] = True
@@ -58,11 +63,11 @@ def _words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def _shard(number: int, lang: str, parts: list[tuple[pa.Array, np.ndarray]]) -> tuple:
-    """A shard's distinct words with their counts, and the codes of all its words: from 1, with 0 before each piece."""
+    """A shard's distinct words with their counts, and the codes of all its words: from 1, with 0 around each piece."""
     coded = pa.chunked_array([words for words, _ in parts]).combine_chunks().dictionary_encode()
     codes, first = coded.indices.to_numpy(), np.concatenate([f for _, f in parts])
     places = np.arange(len(codes)) + np.cumsum(first)
-    out = np.zeros(len(codes) + int(first.sum()), np.int32)
+    out = np.zeros(len(codes) + int(first.sum()) + 1, np.int32)
     out[places] = codes + 1
     return number, lang, coded.dictionary, np.bincount(codes, minlength=len(coded.dictionary)), out
 
@@ -120,25 +125,31 @@ class TwoWayIndex:
         self.follow = []
         for symbols in self.before:
             order = np.argsort(symbols, kind="stable")
-            step = np.empty(len(order), np.int64)
-            step[order] = np.arange(len(order))
+            step = np.empty(len(order), np.int32)
+            step[order] = np.arange(len(order), dtype=np.int32)
             self.follow.append(step)
 
     @staticmethod
-    def symbols_before(codes: np.ndarray, depth: int) -> np.ndarray:
-        """The transform of a sequence: the code before each suffix, suffixes sorted by their first depth codes."""
-        padded = np.concatenate([codes, np.zeros(depth, codes.dtype)])
-        order = np.lexsort([padded[k : k + len(codes)] for k in range(depth - 1, -1, -1)])
+    def symbols_before(codes: np.ndarray, longest: int) -> np.ndarray:
+        """The transform of a sequence: the code before each suffix, suffixes sorted as far as phrases of up to longest words need it."""
+        rank, order, compared = codes.astype(np.int64), np.argsort(codes), 1
+        while compared < longest - 1:
+            key = rank * (int(rank.max()) + 1)
+            key[:-compared] += rank[compared:]
+            order = np.argsort(key)
+            key = key[order]
+            rank[order] = np.cumsum(np.append(False, key[1:] != key[:-1]))
+            compared *= 2
         return codes[order - 1]
 
     def extend(self, place: np.ndarray, mirror: np.ndarray, n: np.ndarray, side: int) -> tuple[np.ndarray, ...]:
         """All phrases one word longer, at the front (side 0) or the end (side 1): parent, word, place, mirror and count of each."""
         own, other = (place, mirror) if side == 0 else (mirror, place)
         ends = np.cumsum(n)
-        parent = np.repeat(np.arange(len(n)), n)
-        inside = np.arange(len(parent)) + np.repeat(own - (ends - n), n)
-        word = self.before[side][inside].astype(np.int64)
-        order = np.argsort(parent * (int(word.max(initial=0)) + 1) + word, kind="stable")
+        parent = np.repeat(np.arange(len(n), dtype=np.int32), n)
+        inside = np.arange(len(parent), dtype=np.int32) + np.repeat((own - (ends - n)).astype(np.int32), n)
+        word = self.before[side][inside]
+        order = np.lexsort([word, parent])
         parent, word, inside = parent[order], word[order], inside[order]
         new = np.flatnonzero(np.concatenate([[True], (parent[1:] != parent[:-1]) | (word[1:] != word[:-1])])) if len(order) else order
         count = np.diff(np.append(new, len(order)))
@@ -148,7 +159,7 @@ class TwoWayIndex:
         shifted = other[parent] + new - (ends - n)[parent]
         real = word > 0
         found = (longer, shifted) if side == 0 else (shifted, longer)
-        return parent[real], word[real], found[0][real], found[1][real], count[real]
+        return parent[real], word[real].astype(np.int64), found[0][real], found[1][real], count[real]
 
     def grow(self, place: np.ndarray, mirror: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, ...]:
         """Phrases one word longer that begin and end with a given phrase, from phrases of one length."""
@@ -157,75 +168,91 @@ class TwoWayIndex:
         return parent[known], word[known], start[known], end[known], count[known]
 
 
-def _index_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Index the frequent words of each shard; others part phrases as the end of a piece does."""
+def _grow_pairs(row: dict) -> tuple[TwoWayIndex, np.ndarray, tuple[np.ndarray, ...]]:
+    """A shard's index, the hashes of its word pairs, and parent, word and intervals of each pair."""
+    codes = row["codes"].values.to_numpy()
+    index = TwoWayIndex(*(TwoWayIndex.symbols_before(side, LONGEST) for side in (codes, codes[::-1])))
+    counts = np.bincount(codes)
+    place = np.cumsum(counts)[:-1]
+    parent, word, *intervals = index.extend(place, place, counts[1:], 0)
+    hashes = find_words(row["words"].values).hashes
+    lang = np.uint64(zlib.crc32(row["lang"].as_py().encode()))
+    return index, mix(mix(hashes[word - 1] + lang) + hashes[parent]), (parent, word, *intervals)
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
-        for row in range(batch.num_rows):
-            shard, lang, words, codes, known = (batch.column(c)[row] for c in ("shard", "lang", "words", "codes", "known"))
-            kept = np.sort(known.values.to_numpy())
-            new_code = np.zeros(len(words.values) + 1, np.int32)
-            new_code[kept + 1] = np.arange(1, len(kept) + 1)
-            own = new_code[codes.values.to_numpy()]
-            # One 0 between runs of frequent words is enough, and single words form no phrase.
-            near = np.concatenate([[0], own, [0]]) > 0
-            own = own[(own > 0) & (near[:-2] | near[2:]) | (own == 0) & near[:-2]]
-            if own.any():
-                own = np.concatenate([[0], own, [0]]).astype(np.int32)
-                sides = [TwoWayIndex.symbols_before(side, LONGEST) for side in (own, own[::-1])]
-                yield _batch([(shard.as_py(), lang.as_py(), words.values.take(pa.array(kept)), *sides)], INDEX)
-
-
-def _grown(row: dict, first: int, last: int) -> Iterator[pa.RecordBatch]:
-    """Phrases of first to last words of a shard, grown from the phrases that row names or else from single words."""
-    index = TwoWayIndex(row["forward"].values.to_numpy(), row["backward"].values.to_numpy())
-    words = row["words"].values
-    if "pairs" in row:
-        pairs = row["pairs"].values
-        phrases, place, mirror, n = (pairs.field(k) for k in range(4))
-        place, mirror, n = (x.to_numpy().astype(np.int64) for x in (place, mirror, n))
-    else:
-        counts = np.bincount(index.before[0], minlength=len(words) + 1)
-        n, phrases = counts[1:], words
-        place = mirror = np.cumsum(counts)[:-1]
-    for _ in range(first, last + 1):
-        parent, word, place, mirror, n = index.grow(place, mirror, n)
-        phrases = pc.binary_join_element_wise(words.take(pa.array(word - 1)), phrases.take(pa.array(parent)), " ")
-        same = len(phrases)
-        columns = [pa.array(np.full(same, row["shard"].as_py())), pa.repeat(row["lang"], same), phrases, pa.array(n), pa.array(place.astype(np.int32)), pa.array(mirror.astype(np.int32))]
-        yield pa.RecordBatch.from_arrays(columns, ["shard", "lang", "phrase", "n", "place", "mirror"])
-
-
-def _grow_phrases(index: DataFrame, first: int, last: int) -> DataFrame:
-    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(batch.num_rows):
-                yield from _grown({name: batch.column(name)[k] for name in batch.schema.names}, first, last)
-
-    return index.mapInArrow(grow, PHRASES)
+        for k in range(batch.num_rows):
+            yield {name: batch.column(name)[k] for name in batch.schema.names}
+
+
+def _part_and_key(hashes: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The task that sums a pair, and the 32 bits that tell it from others there."""
+    return (hashes % np.uint64(parts)).astype(np.int64), (hashes >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
+
+def _deal_pairs(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """Each shard's pairs with their counts, dealt to the tasks that sum them."""
+    for row in _rows(batches):
+        _, hashes, (*_, n) = _grow_pairs(row)
+        part, key = _part_and_key(hashes, parts)
+        order = np.argsort(part)
+        bounds = np.searchsorted(part[order], np.arange(parts + 1))
+        own = [(k, row["shard"].as_py(), key[order[a:b]], n[order[a:b]]) for k, (a, b) in enumerate(pairwise(bounds)) if b > a]
+        if own:
+            yield _batch(own, PAIRS)
+
+
+def _sum_pairs(table: pa.Table, least: int) -> pa.Table:
+    """Of one part's pairs, those of each shard that may be frequent."""
+    table = table.combine_chunks()
+    lists = table["pairs"].chunk(0)
+    pairs, counts = lists.flatten().to_numpy(), table["counts"].chunk(0).flatten().to_numpy()
+    order = np.argsort(pairs)
+    new = np.flatnonzero(np.append(True, np.diff(pairs[order]) != 0))
+    frequent = pairs[order[new]][np.add.reduceat(counts[order].astype(np.int64), new) >= least]
+    held = np.isin(pairs, frequent)
+    bounds = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
+    part = table["part"][0].as_py()
+    own = [(part, shard, pairs[a:b][held[a:b]], []) for shard, (a, b) in zip(table["shard"].to_pylist(), pairwise(bounds), strict=True)]
+    return pa.Table.from_batches([_batch(own, PAIRS)])
+
+
+def _grow_phrases(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """Phrases of two words or more of each shard, grown from the pairs that may be frequent."""
+    for row in _rows(batches):
+        index, hashes, found = _grow_pairs(row)
+        part, key = _part_and_key(hashes, parts)
+        chosen = row["chosen"].values
+        keys = chosen.field("pairs")
+        known = np.repeat(chosen.field("part").to_numpy().astype(np.int64), keys.value_lengths().to_numpy()) << 32
+        frequent = np.isin(part << 32 | key.view(np.uint32), known | keys.flatten().to_numpy().view(np.uint32))
+        parent, word, place, mirror, n = (x[frequent] for x in found)
+        words = row["words"].values
+        phrases = words.take(pa.array(parent))
+        for size in range(2, LONGEST + 1):
+            phrases = pc.binary_join_element_wise(words.take(pa.array(word - 1)), phrases, " ")
+            yield pa.RecordBatch.from_arrays([pa.repeat(row["lang"], len(phrases)), phrases, pa.array(n)], ["lang", "phrase", "n"])
+            if size < LONGEST:
+                parent, word, place, mirror, n = index.grow(place, mirror, n)
+                phrases = phrases.take(pa.array(parent))
 
 
 def count_phrases(docs: DataFrame, least: int, stage: Stage, shard_words: int = SHARD_WORDS) -> tuple[DataFrame, DataFrame]:
     """Occurrences of all frequent phrases of up to LONGEST words (lang, phrase, words, n), and all words per language (lang, total)."""
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     shards = stage.keep(texts.mapInArrow(lambda batches: _cut_into_shards(batches, shard_words), SHARDS), "shards")
-
-    def frequent(found: DataFrame, words: int | None = None) -> DataFrame:
-        summed = found.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-        return summed.select("lang", "phrase", F.lit(words).alias("words") if words else (F.size(F.split("phrase", " "))).alias("words"), "n")
-
-    words = shards.select("shard", "lang", F.posexplode(F.arrays_zip(F.col("words").alias("phrase"), F.col("counts").alias("n"))).alias("code", "word"))
-    words = words.select("shard", "lang", "code", "word.*")
-    totals = shards.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)).alias("total"))
-    single = stage.keep(frequent(words, 1), "words")
-    known = words.join(single.select("lang", "phrase"), ["lang", "phrase"]).groupBy("shard").agg(F.collect_list("code").alias("known"))
-    index = stage.keep(shards.join(known, "shard").mapInArrow(_index_shards, INDEX), "index")
-
-    pairs = stage.keep(_grow_phrases(index, 2, 2), "pairs")
-    double = stage.keep(frequent(pairs, 2), "frequent-pairs")
-    held = pairs.join(double.select("lang", "phrase"), ["lang", "phrase"])
-    own = held.groupBy("shard").agg(F.collect_list(F.struct("phrase", "place", "mirror", "n")).alias("pairs"))
-    longer = stage.keep(frequent(_grow_phrases(index.join(own, "shard"), 3, LONGEST)), "longer")
-    return single.unionByName(double).unionByName(longer), totals
+    all_words = F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)
+    totals = stage.keep(shards.groupBy("lang").agg(F.sum(all_words).alias("total")), "totals")
+    parts = 1 + (totals.agg(F.sum("total")).first()[0] or 0) // SUMMED_WORDS
+
+    dealt = shards.mapInArrow(lambda batches: _deal_pairs(batches, parts), PAIRS)
+    chosen = dealt.groupBy("part").applyInArrow(lambda table: _sum_pairs(table, least), PAIRS).where(F.size("pairs") > 0)
+    own = stage.keep(chosen.groupBy("shard").agg(F.collect_list(F.struct("part", "pairs")).alias("chosen")), "chosen")
+    phrases = shards.join(own, "shard").mapInArrow(lambda batches: _grow_phrases(batches, parts), PHRASES)
+    words = shards.select("lang", F.explode(F.arrays_zip(F.col("words").alias("phrase"), F.col("counts").alias("n"))).alias("word")).select("lang", "word.*")
+    summed = phrases.unionByName(words).groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    return stage.keep(summed.select("lang", "phrase", F.size(F.split("phrase", " ")).alias("words"), "n"), "phrases"), totals
 
 
 def _without_contained(phrases: DataFrame) -> DataFrame:

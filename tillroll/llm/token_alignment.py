@@ -27,7 +27,7 @@ from tillroll.llm.tokens import byte_letters
 from tillroll.llm.words import blocks_of
 
 #: Text that one block holds; each block counts a pair once per document and sends it once.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 6 << 20
 #: Characters tokenized in one call.
 CALL_CHARS = 1 << 18
 #: Links of a group from which on its repeated tokens are counted instead of paired one by one.
@@ -195,8 +195,7 @@ def _align_block(block: pa.RecordBatch, number: int, both: Alignment) -> pa.Reco
     kept = ~unreadable[doc]
     code, doc = code[kept], doc[kept]
     bounds = np.concatenate([[0], np.cumsum(np.bincount(doc, minlength=rows))])
-    sums = np.concatenate([np.zeros((1, 4), np.int64), np.cumsum(words.numbers[code], axis=0)])
-    numbers = np.diff(sums[bounds], axis=0)
+    numbers = np.stack([np.diff(np.append(0, np.cumsum(own[code]))[bounds]) for own in words.numbers.T], axis=1)
     text = pc.binary_join(pa.ListArray.from_arrays(bounds.astype(np.int32), words.groups.take(pa.array(code))), pa.scalar("", pa.large_string()))
     digest = [hashlib.sha256(t.as_buffer()[:-1]).hexdigest() if n else "" for t, n in zip(text, numbers[:, 0], strict=True)]
 
