@@ -43,6 +43,22 @@ def test_words_alone_tokenize_like_whole_texts(path):
     assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [whole.encode(t or "", add_special_tokens=False).ids for t in texts]
 
 
+def test_every_character_has_the_ids_of_the_file(path):
+    """Also characters that no table assigns yet; each after a letter, since some combine."""
+    whole = Tokenizer.from_file(path)
+    characters = [chr(c) for c in range(0x33480) if not 0xD800 <= c < 0xE000]
+    words = ["a" + c + "b" for c in characters if not c.isspace()]
+    ids, length = word_tokenizer(path).word_ids(words)
+    ends = np.cumsum(length)
+    encoded = [e.ids for e in whole.encode_batch(words, add_special_tokens=False)]
+    assert [ids[b - n : b].tolist() for b, n in zip(ends, length, strict=True)] == encoded
+
+
+def test_rows_without_id_and_repeated_rows_are_packed(spark, path):
+    docs = spark.createDataFrame([(None, "a b"), (1, "a b"), (1, "a b"), (None, None)], "doc_id long, text string")
+    assert sorted((r.doc_id or 0, r.length) for r in pack_documents(docs, path).collect()) == [(0, 1), (0, 3), (1, 3), (1, 3)]
+
+
 @pytest.mark.parametrize("pieces", [1, 37, 5000, 200_000])
 def test_plans_place_every_piece_in_few_sequences(pieces):
     lengths = np.clip(np.random.default_rng(pieces).lognormal(6, 1, pieces).astype(int), 1, SEQUENCE_TOKENS)

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tillroll.llm.memory import then_release
 from tillroll.llm.storage import Stage
 from tillroll.llm.words import blocks_of, find_words, mix, text_bytes
 
@@ -241,15 +242,15 @@ def _grow_phrases(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.
 def count_phrases(docs: DataFrame, least: int, stage: Stage, shard_words: int = SHARD_WORDS) -> tuple[DataFrame, DataFrame]:
     """Occurrences of all frequent phrases of up to LONGEST words (lang, phrase, words, n), and all words per language (lang, total)."""
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    shards = stage.keep(texts.mapInArrow(lambda batches: _cut_into_shards(batches, shard_words), SHARDS), "shards")
+    shards = stage.keep(texts.mapInArrow(then_release(lambda batches: _cut_into_shards(batches, shard_words)), SHARDS), "shards")
     all_words = F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)
     totals = stage.keep(shards.groupBy("lang").agg(F.sum(all_words).alias("total")), "totals")
     parts = 1 + (totals.agg(F.sum("total")).first()[0] or 0) // SUMMED_WORDS
 
-    dealt = shards.mapInArrow(lambda batches: _deal_pairs(batches, parts), PAIRS)
+    dealt = shards.mapInArrow(then_release(lambda batches: _deal_pairs(batches, parts)), PAIRS)
     chosen = dealt.groupBy("part").applyInArrow(lambda table: _sum_pairs(table, least), PAIRS).where(F.size("pairs") > 0)
     own = stage.keep(chosen.groupBy("shard").agg(F.collect_list(F.struct("part", "pairs")).alias("chosen")), "chosen")
-    phrases = shards.join(own, "shard").mapInArrow(lambda batches: _grow_phrases(batches, parts), PHRASES)
+    phrases = shards.join(own, "shard").mapInArrow(then_release(lambda batches: _grow_phrases(batches, parts)), PHRASES)
     words = shards.select("lang", F.explode(F.arrays_zip(F.col("words").alias("phrase"), F.col("counts").alias("n"))).alias("word")).select("lang", "word.*")
     summed = phrases.unionByName(words).groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     return stage.keep(summed.select("lang", "phrase", F.size(F.split("phrase", " ")).alias("words"), "n"), "phrases"), totals

@@ -24,7 +24,8 @@ TRAINING_PAGES = 500
 
 #: Words in class, id, role or itemprop of what surrounds an article.
 SURROUNDING = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|header|login|masthead|menu|modal|nav\w*|newsletter|notice|"
+    # A wrapper that has or lacks a sidebar is none, and an entry's header holds its title.
+    r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bno[_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|(?<!\bentry[_-])(?<!\bpost[_-])(?<!\barticle[_-])header|login|masthead|menu|modal|nav\w*|newsletter|notice|"
     r"pagination|paywall|popup|promo\w*|recommended|related|replies|respond|search|share|sharing|sidebar|social|sponsor\w*|subscribe|tags|toolbar|widget|complementary|contentinfo|alert|discussion)"
     r"(?=$|[\s_-])"
 )

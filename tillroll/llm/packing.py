@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tillroll.llm.memory import then_release
 from tillroll.llm.storage import Stage
 from tillroll.llm.tokens import word_tokenizer
 from tillroll.llm.words import blocks_of
@@ -69,7 +70,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, most: int = SEQUENCE_T
                     names.append("ids")
                 yield pa.RecordBatch.from_arrays(columns, names)
 
-    return docs.select("doc_id", "text").mapInArrow(cut, PIECES + (", ids array<int>" if with_ids else ""))
+    return docs.select("doc_id", "text").mapInArrow(then_release(cut), PIECES + (", ids array<int>" if with_ids else ""))
 
 
 class _Lengths:
@@ -231,7 +232,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, most: int = SEQUENCE_TO
 
     docs needs doc_id (long) and text; other columns are ignored. Returns per
     piece doc_id, piece, start, length, ids_crc32, sequence_id and offset, and
-    ids on request. Sequences have no gaps. An empty table packs into none.
+    ids on request. Sequences have no gaps. An empty table packs into none. Rows
+    without doc_id and repeated rows are packed each.
     """
     stage = Stage(docs.sparkSession, "packing")
     return pack_pieces(stage.keep(cut_into_pieces(docs, tokenizer_path, most, with_ids), "pieces"), most)

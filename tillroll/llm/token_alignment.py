@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.memory import then_release
 from tillroll.llm.storage import Stage
 from tillroll.llm.tokens import byte_letters
 from tillroll.llm.words import blocks_of
@@ -234,7 +235,7 @@ def _align_blocks(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
                 yield _align_block(block, number, alignment(path_a, path_b))
                 number += 1
 
-    return docs.select("doc_id", "text").mapInArrow(align, BLOCKS)
+    return docs.select("doc_id", "text").mapInArrow(then_release(align), BLOCKS)
 
 
 def _sum_links(blocks: DataFrame, same: np.ndarray, best: np.ndarray) -> DataFrame:
@@ -262,7 +263,7 @@ def _sum_links(blocks: DataFrame, same: np.ndarray, best: np.ndarray) -> DataFra
                 columns = [row[c].values for c in ("doc_id", "n_a", "n_b", "n_groups", "n_links")] + [pa.array(t) for t in totals] + [row["digest"].values]
                 yield pa.RecordBatch.from_arrays(columns, [field.split()[0] for field in RESULT.split(", ")])
 
-    return blocks.mapInArrow(sums, RESULT)
+    return blocks.mapInArrow(then_release(sums), RESULT)
 
 
 def align_tokenizers(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:

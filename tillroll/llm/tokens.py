@@ -14,6 +14,8 @@ import pyarrow.compute as pc
 
 #: Pieces whose ids a Python worker remembers.
 REMEMBERED_PIECES = 200_000
+#: Characters from here on may be newer than Python's own tables, or combine in ways that these order differently.
+PLAIN_BELOW = "\u0300"
 
 
 class WordTokenizer:
@@ -22,7 +24,8 @@ class WordTokenizer:
     Normalizes and splits each distinct word of a block once, and asks the
     file's BPE model for each distinct piece. The ids equal those of encoding
     the whole text, since neither the split pattern nor the model looks past
-    white space. Special tokens in a text keep their own ids.
+    white space. Special tokens in a text keep their own ids. Words with other than
+    Latin letters go to the file's tokenizer whole, many in one call.
     """
 
     def __init__(self, path: str):
@@ -35,36 +38,49 @@ class WordTokenizer:
         self._model = self._whole.model
         pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self._pieces = regex.compile(rf"\n|{pattern}")
-        self._special = re.compile("|".join(re.escape(t["content"]) for t in spec["added_tokens"]) or r"(?!)")
+        self._specials = [t["content"] for t in spec["added_tokens"]]
+        self._special = re.compile("|".join(map(re.escape, self._specials)) or r"(?!)")
         self._letters = byte_letters()
-        self._known: dict[str, list[int]] = {}
+        self._odd = re.compile(f"[^\\x00-{chr(ord(PLAIN_BELOW) - 1)}]")
+        self._known: dict[str, bytes] = {}
 
-    def _piece_ids(self, piece: str) -> list[int]:
+    def _piece_ids(self, piece: str) -> bytes:
         ids = self._known.get(piece)
         if ids is None:
             if len(self._known) >= REMEMBERED_PIECES:
                 self._known.clear()
-            ids = self._known[piece] = [t.id for t in self._model.tokenize(piece.encode().decode("latin-1").translate(self._letters))]
+            tokens = self._model.tokenize(piece.encode().decode("latin-1").translate(self._letters))
+            ids = self._known[piece] = np.array([t.id for t in tokens], np.uint32).tobytes()
         return ids
 
+    def _whole_ids(self, words: list[str]) -> list[bytes]:
+        """Ids of each word from the file's tokenizer, words parted by a special token."""
+        if not words:
+            return []
+        between = next((t for t in self._specials if not any(t in w for w in words)), None)
+        if between is None:
+            return [np.array(self._whole.encode(w, add_special_tokens=False).ids, np.uint32).tobytes() for w in words]
+        ids = np.array(self._whole.encode(between.join(words), add_special_tokens=False).ids, np.uint32)
+        cuts = np.flatnonzero(ids == self._whole.token_to_id(between))
+        return [ids[a:b].tobytes() for a, b in zip([0, *(cuts + 1)], [*cuts, len(ids)], strict=True)]
+
     def word_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the words in order, and the number of ids per word."""
-        ids: list[list[int]] = []
-        own: list[int] = []
-        special = {i for i, w in enumerate(words) if "<|" in w and self._special.search(w)}
-        text = "\n".join("" if i in special else w for i, w in enumerate(words))
+        ids: list[bytes] = []
+        own: list[bytes] = []
+        odd = [i for i, w in enumerate(words) if self._odd.search(w) or "<|" in w and self._special.search(w)]
+        whole = dict(zip(odd, self._whole_ids([words[i] for i in odd]), strict=True))
+        text = "\n".join("" if i in whole else w for i, w in enumerate(words))
         # Lower-casing goes letter by letter, as the file's normalizer does it.
-        text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+        text = unicodedata.normalize("NFC", text).lower()
         for piece in chain(self._pieces.findall(text), ["\n"]):
             if piece != "\n":
-                own += self._piece_ids(piece)
+                own.append(self._piece_ids(piece))
                 continue
-            if len(ids) in special:
-                own = self._whole.encode(words[len(ids)], add_special_tokens=False).ids
-            ids.append(own)
-            own = []
-        length = np.fromiter(map(len, ids), np.int64, len(ids))
-        return np.fromiter(chain.from_iterable(ids), np.uint32, int(length.sum())), length
+            ids.append(whole.get(len(ids)) or b"".join(own))
+            own.clear()
+        length = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        return np.frombuffer(b"".join(ids), np.uint32), length
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in order, and where each text's ids begin (one entry more at the end)."""
