@@ -30,7 +30,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     found = dedup_lines(docs.select("doc_id", "text", rest))
     left = found.where((F.col("n_removed") == 0) | (F.trim("text") != ""))
     columns = {c: F.col("rest")[c] for c in docs.columns if c != "text"} | {"text": F.col("text")}
-    columns["n_chars"] = F.when(F.col("n_removed") > 0, F.char_length("text").cast("long")).otherwise(columns["n_chars"])
+    if "n_chars" in columns:
+        columns["n_chars"] = F.when(F.col("n_removed") > 0, F.char_length("text").cast("long")).otherwise(columns["n_chars"])
     return left.select(*[columns[c].alias(c) for c in docs.columns])
 
 
@@ -46,8 +47,8 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut and pack the documents' tokens into training sequences."""
-    return pack_documents(docs, default_tokenizer())
+    """Cut and pack the documents' tokens into training sequences: each piece with its ids, its sequence and its offset there."""
+    return pack_documents(docs, default_tokenizer(), with_ids=True)
 
 
 STAGES = [
