@@ -51,7 +51,7 @@ def test_facts_without_a_commit_are_invisible(spark, monkeypatch):
     warehouse = Warehouse(spark, root, empty_star(spark), new=True)
     first = load_batch(lines, warehouse, TS)["transactions_loaded"]
 
-    def stop(*args):
+    def stop(*args, **entry):
         raise RuntimeError("stopped before the commit")
 
     with monkeypatch.context() as patch:

@@ -75,18 +75,36 @@ def date_range(raw: DataFrame, column: str = "invoice_date") -> DataFrame:
     )
 
 
-def validate(facts: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Six measures of a warehouse, one row; nothing is judged.
-
-    One pass over facts; the two dimension counts are scalar subqueries.
-    """
-    return facts.agg(
+def total_measures() -> list[Column]:
+    """Measures of a set of facts that can be merged with those of other facts."""
+    return [
         F.count(F.lit(1)).alias("transaction_count"),
         F.count_if(F.col("total_amount") < 0).alias("negative_amounts"),
         F.sum("total_amount").cast(TOTAL_TYPE).alias("total_revenue"),
         F.min("invoice_date").alias("first_invoice"),
         F.max("invoice_date").alias("last_invoice"),
-    ).select(
+    ]
+
+
+def merge_totals(totals: DataFrame) -> DataFrame:
+    """The measures of all facts from those of disjoint sets of them, one row each."""
+    return totals.agg(
+        F.coalesce(F.sum("transaction_count"), F.lit(0)).alias("transaction_count"),
+        F.coalesce(F.sum("negative_amounts"), F.lit(0)).alias("negative_amounts"),
+        F.sum("total_revenue").cast(TOTAL_TYPE).alias("total_revenue"),
+        F.min("first_invoice").alias("first_invoice"),
+        F.max("last_invoice").alias("last_invoice"),
+    )
+
+
+def validate(facts: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Six measures of a warehouse, one row; nothing is judged. One pass over facts."""
+    return with_dimension_counts(facts.agg(*total_measures()), customers, products)
+
+
+def with_dimension_counts(totals: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """The measures of a warehouse from those of its facts; the dimensions are counted in scalar subqueries."""
+    return totals.select(
         "transaction_count",
         customers.select(F.count(F.lit(1))).scalar().alias("customer_count"),
         products.select(F.count(F.lit(1))).scalar().alias("product_count"),

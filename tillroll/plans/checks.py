@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import quality as Q
-from tillroll.plans.loading import planned_star
+from tillroll.plans.loading import planned_measures
 from tillroll.plans.reference_sql import clean_ctes, nz
-from tillroll.session import load_time
 from tillroll.sources.tables import read_lines, read_star
 
 
@@ -42,8 +41,7 @@ def run_warehouse_validation_report(spark: SparkSession, tables_dir: str) -> Dat
 
 def run_validate_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validation of the warehouse that loading every raw line would leave."""
-    after = planned_star(read_lines(spark, tables_dir), read_star(spark, tables_dir), load_time(None))
-    return Q.validate(after.facts, after.customers, after.products)
+    return planned_measures(read_lines(spark, tables_dir), read_star(spark, tables_dir))
 
 
 def run_constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:

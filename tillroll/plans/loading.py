@@ -14,6 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from tillroll.functions.calendar import ntz_literal
+from tillroll.functions.money import stored_amount
 from tillroll.operators.cleaning import clean
 from tillroll.operators.dimensions import build_customers
 from tillroll.operators.merge import (
@@ -24,7 +25,7 @@ from tillroll.operators.merge import (
     merge_products,
     resolve_facts,
 )
-from tillroll.operators.quality import validate
+from tillroll.operators.quality import merge_totals, total_measures, with_dimension_counts
 from tillroll.plans.warehouse import Warehouse
 from tillroll.session import load_time, reliable_checkpoint
 from tillroll.sources.tables import Star
@@ -78,6 +79,19 @@ def planned_star(raw: DataFrame, star: Star, load_ts: datetime) -> Star:
     )
 
 
+def planned_measures(raw: DataFrame, star: Star) -> DataFrame:
+    """The validation of the warehouse that a load of raw would leave, without planning its tables.
+
+    Every clean line becomes one fact, since the merged dimensions hold its keys.
+    """
+    sold = clean(raw).select("customer_id", "stock_code", "invoice_date", stored_amount(F.col("quantity"), F.col("unit_price")).alias("total_amount"))
+    lines = reliable_checkpoint(sold.where("stock_code IS NOT NULL AND invoice_date IS NOT NULL"))
+    totals = merge_totals(star.facts.agg(*total_measures()).unionByName(lines.agg(*total_measures())))
+    customers = star.customers.select("customer_id").union(lines.select(F.col("customer_id").cast("bigint"))).distinct()
+    products = star.products.select("stock_code").union(lines.select("stock_code")).distinct()
+    return with_dimension_counts(totals, customers, products)
+
+
 def load_batch(raw: DataFrame, warehouse: Warehouse, load_ts: datetime | None = None, batch_id: str | None = None) -> dict[str, int]:
     """Load one batch of raw lines into the warehouse; returns the run counters.
 
@@ -111,7 +125,7 @@ def load_batch(raw: DataFrame, warehouse: Warehouse, load_ts: datetime | None =
     counters["transactions_loaded"] = warehouse.write_facts(stamped, batch_id)
 
     warehouse.refresh_monthly()
-    validate(warehouse.facts(), warehouse.table("dim_customers"), warehouse.table("dim_products")).collect()
+    warehouse.validate().collect()
     return counters
 
 

@@ -11,15 +11,22 @@ leaves no facts behind. A load without a batch id appends; of the loads with
 one batch id only the latest counts, which makes retried and restarted loads
 idempotent, also when a batch has become empty. Facts stored before the warehouse was opened (the
 seed) form the batch with a null id.
+
+Each fact write logs totals of its own facts, and what it adds to each month is
+stored beside it. Validation and the monthly rollup merge these, so a load never
+reads the facts of earlier ones.
 """
 
 from __future__ import annotations
 
+from dataclasses import asdict, dataclass
 from datetime import datetime
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tillroll.operators.reports import monthly_metrics
+from tillroll.operators.quality import merge_totals, total_measures, with_dimension_counts
+from tillroll.operators.rollup import MONTH, PARTS_DDL, merge_monthly_parts, monthly_parts
 from tillroll.schemas import FACT_COLUMNS
 from tillroll.sources.tables import Star
 
@@ -27,16 +34,34 @@ DIMENSIONS = ("dim_customers", "dim_products", "dim_dates")
 FACTS = "fact_transactions"
 ROLLUP = "mv_monthly_metrics"
 
-_LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("table_name", T.StringType()),
-        T.StructField("version", T.LongType()),
-        T.StructField("committed_at", T.TimestampNTZType()),
-        T.StructField("batch_id", T.StringType()),
-        T.StructField("max_id", T.LongType()),
-        T.StructField("covers", T.LongType()),
-    ]
-)
+PARTS = "monthly_parts"
+SEED = "seed_facts"
+
+_TOTALS_DDL = "transaction_count bigint, negative_amounts bigint, total_revenue decimal(22,2), first_invoice timestamp_ntz, last_invoice timestamp_ntz"
+_LOG_DDL = f"table_name string, version bigint, committed_at timestamp_ntz, batch_id string, max_id bigint, covers bigint, {_TOTALS_DDL}"
+
+
+def _names(ddl: str) -> list[str]:
+    return [field.split()[0] for field in ddl.split(", ")]
+
+
+@dataclass(frozen=True)
+class FactWrite:
+    """One write of facts: its version (0 for the seed), batch, largest transaction id and totals."""
+
+    version: int
+    batch_id: str | None
+    max_id: int | None
+    transaction_count: int
+    negative_amounts: int
+    total_revenue: Decimal | None
+    first_invoice: datetime | None
+    last_invoice: datetime | None
+
+
+def _measure(facts: DataFrame, version: int, batch_id: str | None) -> FactWrite:
+    row = facts.agg(F.max("transaction_id").alias("max_id"), *total_measures()).first()
+    return FactWrite(version, batch_id, **row.asDict())
 
 
 class Warehouse:
@@ -47,9 +72,9 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.seed = seed
-        self._fact_writes: list[tuple[int, str | None, int | None]] = []  # version, batch_id, largest id
-        self._pending: list[tuple] = []
-        self._seed_max: int | None = None
+        self._fact_writes: list[FactWrite] = []
+        self._pending: list[dict] = []  # log entries that wait for the next commit
+        self._seed: FactWrite | None = None
         self._rolled_up: int | None = None  # fact version that the stored rollup covers
         self._versions = {} if new else self._read_log()
 
@@ -59,29 +84,27 @@ class Warehouse:
 
     def _read_log(self) -> dict[str, int]:
         try:
-            log = self.spark.read.schema(_LOG_SCHEMA).json(self._log_path())
+            log = self.spark.read.schema(_LOG_DDL).json(self._log_path())
             rows = log.groupBy("table_name").agg(F.max("version").alias("v")).collect()
-            writes = log.filter(F.col("table_name") == FACTS).select("version", "batch_id", "max_id").collect()
+            writes = log.filter(F.col("table_name").isin(FACTS, SEED)).select(*FactWrite.__dataclass_fields__).collect()
             covered = log.filter(F.col("table_name") == ROLLUP).agg(F.max_by("covers", "version")).first()[0]
         except Exception as exc:  # no commit yet
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise
             return {}
-        self._fact_writes = [(int(r["version"]), r["batch_id"], r["max_id"]) for r in writes]
+        self._fact_writes = sorted((FactWrite(**r.asDict()) for r in writes if r["version"]), key=lambda w: w.version)
+        self._seed = next((FactWrite(**r.asDict()) for r in writes if not r["version"]), None)
         self._rolled_up = covered
         return {r["table_name"]: int(r["v"]) for r in rows}
 
-    def _commit(self, table: str, version: int, batch_id: str | None = None, max_id: int | None = None, covers: int | None = None) -> None:
+    def _commit(self, table: str, version: int, **entry: object) -> None:
         """Log the new version, together with any staged ones, in one log file."""
+        entries = [*self._pending, {"table_name": table, "version": version, **entry}]
         now = datetime.now()
-        rows = [(t, v, now, None, None, None) for t, v in self._pending] + [(table, version, now, batch_id, max_id, covers)]
-        self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").json(self._log_path())
+        rows = [tuple((e | {"committed_at": now}).get(name) for name in _names(_LOG_DDL)) for e in entries]
+        self.spark.createDataFrame(rows, _LOG_DDL).coalesce(1).write.mode("append").json(self._log_path())
         self._pending = []
         self._versions[table] = version
-        if table == FACTS:
-            self._fact_writes.append((version, batch_id, max_id))
-        if table == ROLLUP:
-            self._rolled_up = covers
 
     def _version_path(self, table: str, version: int) -> str:
         return f"{self.root}/{table}/v{version:06d}"
@@ -110,7 +133,7 @@ class Warehouse:
         df.write.mode("overwrite").parquet(path)
         if staged:
             self._versions[name] = version
-            self._pending.append((name, version))
+            self._pending.append({"table_name": name, "version": version})
         else:
             self._commit(name, version, covers=covers)
         return self.spark.read.parquet(path)
@@ -120,21 +143,25 @@ class Warehouse:
         seed = self.seed.facts.select(*FACT_COLUMNS, "created_at", F.lit(None).cast("string").alias("batch_id"))
         if FACTS not in self._versions:
             return seed
-        latest = {batch: version for version, batch, _ in sorted(self._fact_writes, key=lambda w: w[0]) if batch is not None}
-        current = [v for v, batch, _ in self._fact_writes if batch is None or latest[batch] == v]
-        loaded = self.spark.read.schema(seed.schema).parquet(*[self._version_path(FACTS, v) for v in sorted(current)])
+        loaded = self.spark.read.schema(seed.schema).parquet(*[self._version_path(FACTS, w.version) for w in self._current_writes()])
         return seed.unionByName(loaded.select(*FACT_COLUMNS, "created_at", "batch_id"))
 
-    def next_transaction_start(self, batch_id: str | None = None) -> int:
-        """Largest transaction id outside the given batch (all facts for a plain append).
+    def _current_writes(self) -> list[FactWrite]:
+        """Writes whose facts count: all plain appends, and the latest of each batch."""
+        latest = {w.batch_id: w.version for w in self._fact_writes}
+        return [w for w in self._fact_writes if w.batch_id is None or latest[w.batch_id] == w.version]
 
-        Each fact write logs its largest id, so only the seed facts are ever
-        scanned for it, once per opened warehouse.
-        """
-        if self._seed_max is None:
-            self._seed_max = int(self.seed.facts.agg(F.max("transaction_id")).first()[0] or 0)
-        logged = [m for _, b, m in self._fact_writes if m is not None and (batch_id is None or b != batch_id)]
-        return max([self._seed_max, *logged])
+    def _seed_write(self) -> FactWrite:
+        """Totals of the seed facts, measured once and logged with the next commit."""
+        if self._seed is None:
+            self._seed = _measure(self.seed.facts, 0, None)
+            self._pending.append({"table_name": SEED, **asdict(self._seed)})
+        return self._seed
+
+    def next_transaction_start(self, batch_id: str | None = None) -> int:
+        """Largest transaction id outside the given batch (all facts for a plain append), from the log."""
+        others = [w.max_id for w in self._fact_writes if batch_id is None or w.batch_id != batch_id]
+        return max([0, *(m for m in [self._seed_write().max_id, *others] if m is not None)])
 
     def write_facts(self, new_facts: DataFrame, batch_id: str | None = None) -> int:
         """Append facts, or replace the batch's facts when batch_id is given; returns the rows written."""
@@ -142,41 +169,50 @@ class Warehouse:
         path = self._version_path(FACTS, version)
         out = new_facts.select(*FACT_COLUMNS, "created_at", F.lit(batch_id).cast("string").alias("batch_id"))
         out.sortWithinPartitions("invoice_date").write.mode("overwrite").parquet(path)
-        rows, max_id = self.spark.read.schema(out.schema).parquet(path).agg(F.count(F.lit(1)), F.max("transaction_id")).first()
-        self._commit(FACTS, version, batch_id, max_id)
-        return int(rows)
-
-    def _days_changed_since(self, covered: int) -> list[int]:
-        """date_id of every day whose facts were added or replaced after a fact version (one per calendar day at most)."""
-        batches = {batch for version, batch, _ in self._fact_writes if version > covered and batch is not None}
-        changed = [version for version, batch, _ in self._fact_writes if version > covered or batch in batches]
-        if not changed:
-            return []
-        paths = [self._version_path(FACTS, v) for v in sorted(changed)]
-        days = self.spark.read.schema("date_id bigint").parquet(*paths).where("date_id IS NOT NULL").distinct()
-        return [r[0] for r in days.collect()]
+        write = _measure(self.spark.read.schema(out.schema).parquet(path), version, batch_id)
+        self._commit(FACTS, **asdict(write))
+        self._fact_writes.append(write)
+        return write.transaction_count
+
+    def validate(self) -> DataFrame:
+        """Six measures of the warehouse, from the totals that its writes logged."""
+        rows = [tuple(getattr(w, name) for name in _names(_TOTALS_DDL)) for w in [self._seed_write(), *self._current_writes()]]
+        return with_dimension_counts(merge_totals(self.spark.createDataFrame(rows, _TOTALS_DDL)), self.table("dim_customers"), self.table("dim_products"))
+
+    def _monthly_parts(self, versions: list[int]) -> DataFrame:
+        return self.spark.read.schema(PARTS_DDL).parquet(*[self._version_path(PARTS, v) for v in versions])
 
     def refresh_monthly(self) -> DataFrame:
         """Bring the stored monthly rollup up to date with all facts.
 
-        The log says which fact version the stored rollup covers. Only months
-        that later loads touched are recomputed, also those of a load that died
-        before its refresh; the others stay as stored. The filter on date_id
-        reaches the Parquet scan, and facts are sorted by time, so the other
-        months' row groups are skipped. Without a stored rollup, all is computed.
+        The log says which fact version the stored rollup covers. Only writes
+        after it are read, also those of a load that died before its refresh:
+        what they add to each month is stored, and months that they touch, or
+        that lost facts to a repeated batch, are merged anew from the stored
+        parts of all writes. The other months stay as they are.
         """
-        facts, dates = self.facts(), self.table("dim_dates")
-        now = self._versions.get(FACTS, 0)
-        if ROLLUP not in self._versions or self._rolled_up is None:
-            return self.replace(ROLLUP, monthly_metrics(facts, dates), covers=now)
-        stored = self.table(ROLLUP)
-        month = ["year", "month", "month_name"]
-        touched = dates.where(F.col("date_id").isin(self._days_changed_since(self._rolled_up))).select(F.struct(*month).alias("touched")).distinct()
-        is_touched = F.struct(*month) == F.col("touched")  # nulls inside structs compare equal
-        touched_dates = dates.join(touched, is_touched, "left_semi")
-        days = [r[0] for r in touched_dates.select("date_id").collect()]
-        fresh = monthly_metrics(facts.where(F.col("date_id").isin(days)), touched_dates)
-        return self.replace(ROLLUP, stored.join(touched, is_touched, "left_anti").unionByName(fresh), covers=now)
+        dates = self.table("dim_dates")
+        now, covered = self._versions.get(FACTS, 0), self._rolled_up if ROLLUP in self._versions else None
+        current = [0, *(w.version for w in self._current_writes())]
+        new = [v for v in current if covered is None or v > covered]
+        for version in new:
+            facts = self.spark.read.parquet(self._version_path(FACTS, version)) if version else self.seed.facts
+            monthly_parts(facts, dates).write.mode("overwrite").parquet(self._version_path(PARTS, version))
+        parts = self._monthly_parts(current)
+        if covered is None:
+            rollup = merge_monthly_parts(parts)
+        else:
+            repeated = {w.batch_id for w in self._fact_writes if w.version > covered} - {None}
+            changed = new + [w.version for w in self._fact_writes if w.version <= covered and w.batch_id in repeated]
+            if not changed:
+                return self.table(ROLLUP)
+            touched = self._monthly_parts(changed).select(F.struct(*MONTH).alias("touched")).distinct()
+            is_touched = F.struct(*MONTH) == F.col("touched")  # nulls inside structs compare equal
+            fresh = merge_monthly_parts(parts.join(touched, is_touched, "left_semi"))
+            rollup = self.table(ROLLUP).join(touched, is_touched, "left_anti").unionByName(fresh)
+        stored = self.replace(ROLLUP, rollup, covers=now)
+        self._rolled_up = now
+        return stored
 
     def star(self) -> Star:
         return Star(
@@ -189,19 +225,34 @@ class Warehouse:
         )
 
 
-def write_clustered(facts: DataFrame, path: str, year_column: str = "invoice_year", slices: int | None = None) -> DataFrame:
-    """Store facts with one folder per invoice year, rows sorted by invoice time.
+#: Bits of the day that are interleaved with as many of the key: 1,024 days, after which the pattern repeats.
+_LAYOUT_BITS = 10
+
+
+def _layout_order(time: Column, key: Column) -> Column:
+    """A number whose ranges are narrow in time and in the key's hash (Z-order)."""
+    day, part = F.unix_date(F.to_date(time)), F.pmod(F.xxhash64(key), F.lit(1 << _LAYOUT_BITS))
+    order = F.shiftleft(F.shiftright(day, _LAYOUT_BITS).cast("bigint"), 2 * _LAYOUT_BITS)
+    for bit in range(_LAYOUT_BITS):
+        order = order.bitwiseOR(F.shiftleft(F.shiftright(part, bit).bitwiseAND(1), 2 * bit + 1))
+        order = order.bitwiseOR(F.shiftleft(F.shiftright(day, bit).bitwiseAND(1).cast("bigint"), 2 * bit))
+    return order
+
+
+def write_clustered(facts: DataFrame, path: str, year_column: str = "invoice_year", key: str = "product_id", slices: int | None = None) -> DataFrame:
+    """Store facts so that filters on time and on one key skip data.
 
-    Range-partitioning on invoice time gives each task a contiguous slice of
-    time (a year is spread over many tasks, so a busy year is no hot spot);
-    sorting inside each task gives files whose row groups cover narrow time
-    ranges, so Parquet statistics skip data for date filters, and the year
-    folders prune whole years.
+    Rows are dealt to files in Z-order of invoice day and a hash of the key, so a
+    file covers a stretch of time and a share of the keys; even a key with a
+    large part of the rows is spread over time. Year folders prune whole years.
+    Rows are sorted by invoice time inside each file, so the statistics of row
+    groups skip other times, and Bloom filters on the key skip files and row
+    groups without it.
     """
     n = slices or int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keyed = facts.withColumn(year_column, F.year("invoice_date"))
-    laid_out = keyed.repartitionByRange(n, "invoice_date").sortWithinPartitions(year_column, "invoice_date")
-    laid_out.write.mode("overwrite").partitionBy(year_column).parquet(path)
+    laid_out = keyed.repartitionByRange(n, _layout_order(F.col("invoice_date"), F.col(key))).sortWithinPartitions(year_column, "invoice_date")
+    laid_out.write.mode("overwrite").partitionBy(year_column).option(f"parquet.bloom.filter.enabled#{key}", "true").parquet(path)
     return facts.sparkSession.read.parquet(path)
 
 
