@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.memory import then_release
 from tillroll.llm.storage import Stage, drop_documents
 from tillroll.llm.words import Words, blocks_of, find_words, window_hashes, windows_within_texts
 
@@ -193,7 +194,7 @@ def find_test_items(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_
         items = read_items([(r.item_id, r.text) for r in own.where("item_id is not null").select("item_id", "text").distinct().collect()])
         if not len(items.gram):
             continue
-        copies = docs.select("doc_id", "text").mapInArrow(_find_copies(items, least), COPIES)
+        copies = docs.select("doc_id", "text").mapInArrow(then_release(_find_copies(items, least)), COPIES)
         found = copies if k == 0 else found.unionByName(copies)
     return found
 

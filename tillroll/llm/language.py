@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.memory import then_release
+
 BUCKETS = 1 << 16
 LENGTHS = (1, 2, 3)
 #: Labelled texts that the weights are fitted on, over all languages; document frequencies cover all labelled texts.
@@ -95,7 +97,7 @@ def fit_languages(labelled: DataFrame, texts: int = TRAINING_TEXTS) -> LanguageM
     if not languages:
         return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros(0), 1.0)
     frequency = np.zeros(BUCKETS)
-    counted = labelled.select("text").mapInArrow(_document_frequencies, "bucket long, texts long").groupBy("bucket").agg(F.sum("texts").alias("texts"))
+    counted = labelled.select("text").mapInArrow(then_release(_document_frequencies), "bucket long, texts long").groupBy("bucket").agg(F.sum("texts").alias("texts"))
     for row in counted.collect():
         frequency[row.bucket] = row.texts
     rarity = np.log((1 + sum(sizes.values())) / (1 + frequency)) + 1
@@ -103,7 +105,7 @@ def fit_languages(labelled: DataFrame, texts: int = TRAINING_TEXTS) -> LanguageM
     for language, n in sizes.items():
         share = F.when(F.col("lang") == language, min(1.0, texts / len(languages) / n)).otherwise(share)
     chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-    rows = chosen.select("text", "lang").mapInArrow(_shares, "lang string, buckets array<int>, shares array<float>").toArrow()
+    rows = chosen.select("text", "lang").mapInArrow(then_release(_shares), "lang string, buckets array<int>, shares array<float>").toArrow()
     sparse = zip(rows["lang"].to_pylist(), rows["buckets"], rows["shares"], strict=True)
     examples = [(b.values.to_numpy(), x.values.to_numpy() * rarity[b.values.to_numpy()], languages.index(y)) for y, b, x in sparse if len(b)]
     order = np.random.default_rng(0).permutation(len(examples))
@@ -179,7 +181,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 scores.append(float(chance.max()))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["doc_id", "lang_pred", "score"])
 
-    return docs.select("doc_id", "text").mapInArrow(predict, "doc_id long, lang_pred string, score double")
+    return docs.select("doc_id", "text").mapInArrow(then_release(predict), "doc_id long, lang_pred string, score double")
 
 
 def held_out(doc_id: Column) -> Column:

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tillroll.llm.components import connected_components
+from tillroll.llm.memory import then_release
 from tillroll.llm.storage import Stage
 from tillroll.llm.words import blocks_of, find_words, mix, window_hashes, windows_within_texts
 
@@ -174,7 +175,7 @@ def ngram_jaccard_join(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     stage = Stage(spark, "ngram-join")
     docs = docs.select("doc_id", "text")
-    sets = stage.keep(docs.mapInArrow(_describe, "doc_id long, n_shingles long, set_key long"), "sets")
+    sets = stage.keep(docs.mapInArrow(then_release(_describe), "doc_id long, n_shingles long, set_key long"), "sets")
     named = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
     copies = stage.keep(
         sets.where(named).groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")),
@@ -191,21 +192,21 @@ def ngram_jaccard_join(docs: DataFrame) -> DataFrame:
 
 def _linked_sets(docs: DataFrame, copies: DataFrame, stage: Stage) -> DataFrame:
     """Component and number of linked documents of each represented set that links with another set."""
-    counted = docs.mapInArrow(_count_in_block, "shingle long, set_key long, seen int")
+    counted = docs.mapInArrow(then_release(_count_in_block), "shingle long, set_key long, seen int")
     seen = (
         counted.repartition("shingle")
-        .mapInArrow(_count_across_blocks, "set_key long, seen long")
+        .mapInArrow(then_release(_count_across_blocks), "set_key long, seen long")
         .groupBy("set_key")
         .agg(F.sum("seen").alias("seen"))
     )
     likely = copies.join(seen, "set_key").where(F.col("seen") >= F.greatest(F.lit(1), F.floor(F.col("n_shingles") * 3 / 32)))
-    sets = stage.keep(docs.join(likely.select("doc_id"), "doc_id").mapInArrow(_keep_sets, "doc_id long, shingles array<long>"), "likely")
+    sets = stage.keep(docs.join(likely.select("doc_id"), "doc_id").mapInArrow(then_release(_keep_sets), "doc_id long, shingles array<long>"), "likely")
 
     blocks = connected_components(_rare_neighbours(sets), stage).select(F.col("node").alias("doc_id"), F.col("component").alias("block"))
     members = sets.join(blocks, "doc_id").join(copies.select("doc_id", "copies"), "doc_id")
     dealt = _deal_to_indexes(members, stage)
     links = stage.keep(
-        dealt.repartition("block", "part").sortWithinPartitions("block", "part", "guest", "doc_id").mapInArrow(_search, "a long, b long, links long"),
+        dealt.repartition("block", "part").sortWithinPartitions("block", "part", "guest", "doc_id").mapInArrow(then_release(_search), "a long, b long, links long"),
         "links",
     )
     components = connected_components(links.where("b is not null").select("a", "b"), stage)
