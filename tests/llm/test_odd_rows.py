@@ -59,3 +59,9 @@ def test_stages_keep_columns_and_clean_documents(spark, tmp_path, texts):
         assert {None, 0, 9, 10, 17} <= kept and not kept & {1, 2, 18}
     else:
         assert not kept
+
+
+def test_lines_of_documents_without_a_length_column(spark, tmp_path):
+    docs = rows_of(spark, [(1, "a\nb\nc\nd"), (2, "a\nb\nc\ne")]).drop("n_chars")
+    kept = corpus_pipeline.drop_repeated_lines(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns and sorted((r.doc_id, r.text) for r in kept.collect()) == [(1, "a\nb\nc\nd"), (2, "e")]
