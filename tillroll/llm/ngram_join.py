@@ -17,7 +17,6 @@ similarity of 0.75 or more. The search for links is exact:
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
