@@ -74,24 +74,27 @@ def shared_words(items: np.ndarray, passages: np.ndarray) -> np.ndarray:
     return count
 
 
-def align(items: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Best local alignment of each row of items with the same row of passages: score and end (word after the last) in the passage.
+def align(items: np.ndarray, passages: np.ndarray) -> np.ndarray:
+    """Local alignment of each row of items with the same row of passages: the best score that ends after each word of the passage.
 
-    Rows are word hashes padded with 0 (items) and 1 (passages).
+    Rows are word hashes padded with 0 (items) and 1 (passages); column 0 stands before the first word.
     """
     steps = GAP * np.arange(passages.shape[1] + 1)
     row = np.zeros((len(items), passages.shape[1] + 1))
-    best, end = np.zeros(len(items)), np.zeros(len(items), np.int64)
+    best = np.zeros_like(row)
     for k in range(items.shape[1]):
         now = np.zeros_like(row)
         np.maximum(row[:, :-1] + np.where(passages == items[:, k : k + 1], 1.0, -MISMATCH), row[:, 1:] - GAP, out=now[:, 1:])
         np.maximum(now, 0, out=now)
         row = np.maximum.accumulate(now + steps, axis=1) - steps  # gaps in the item: the best earlier cell less its distance
-        at = row.argmax(axis=1)
-        score = row[np.arange(len(row)), at]
-        better = score > best
-        best[better], end[better] = score[better], at[better]
-    return best, end
+        np.maximum(best, row, out=best)
+    return best
+
+
+def middle_best(scores: np.ndarray) -> np.ndarray:
+    """Column of the best score of each row; of equal ones the middle, so that many equal copies in a row are halved each time."""
+    ties = scores == scores.max(axis=1, keepdims=True)
+    return (np.cumsum(ties, axis=1) == (ties.sum(axis=1, keepdims=True) + 1) // 2).argmax(axis=1)
 
 
 def _padded(words: np.ndarray, begin: np.ndarray, end: np.ndarray, fill: int, back: bool = False) -> np.ndarray:
@@ -143,31 +146,42 @@ def _find_copies(items: Items, least: float):
                 row += rows
             at = to
 
+    def copies(words: Words, text: np.ndarray, item: np.ndarray, begin: np.ndarray, end: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Copies (text, item, start, stop, score) in the stretches: the best of each, then those in what is left on both sides of it."""
+        while len(text):
+            copied, passages = _padded(items.words, items.first[item], items.first[item + 1], 0), _padded(words.hashes, begin, end, 1)
+            likely = np.flatnonzero(shared_words(copied, passages) >= least * length[item])
+            if not len(likely):
+                return
+            scores = align(copied[likely], passages[likely])
+            score, stop = scores.max(axis=1), begin[likely] + middle_best(scores)
+            good = score >= least * length[item[likely]]
+            text, item, begin, end = (x[likely][good] for x in (text, item, begin, end))
+            score, stop = score[good], stop[good]
+            if not len(text):
+                return
+            # The same alignment backwards ends where the copy begins.
+            back = align(_padded(items.words, items.first[item], items.first[item + 1], 0, True), _padded(words.hashes, begin, stop, 1, True))
+            start = stop - back.argmax(axis=1)
+            yield text, item, start, stop, score
+            text, item = np.tile(text, 2), np.tile(item, 2)
+            begin, end = np.concatenate([begin, stop]), np.concatenate([start, end])
+            wide = end - begin >= np.maximum(least * length[item], 1)
+            text, item, begin, end = text[wide], item[wide], begin[wide], end[wide]
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks_of(batch, "text"):
                 words, own, which = _grams(block, wanted)
                 if not len(own):
                     continue
-                for text, item, begin, end in stretches(words, own, which):
-                    copied, passages = _padded(items.words, items.first[item], items.first[item + 1], 0), _padded(words.hashes, begin, end, 1)
-                    likely = np.flatnonzero(shared_words(copied, passages) >= least * length[item])
-                    if not len(likely):
-                        continue
-                    text, item, begin = text[likely], item[likely], begin[likely]
-                    score, stop = align(copied[likely], passages[likely])
-                    good = score >= least * length[item]
-                    if not good.any():
-                        continue
-                    text, item, begin, score, stop = text[good], item[good], begin[good], score[good], (begin + stop)[good]
-                    # The same alignment backwards ends where the copy begins.
-                    _, back = align(_padded(items.words, items.first[item], items.first[item + 1], 0, True), _padded(words.hashes, begin, stop, 1, True))
-                    start = stop - back
-                    passage = [bytes(words.data[words.start[a] : words.end[b - 1]]).decode() for a, b in zip(start, stop, strict=True)]
-                    yield pa.RecordBatch.from_arrays(
-                        [block.column("doc_id").take(pa.array(text)), pa.array(items.ids[item]), pa.array(score / length[item]), pa.array(start - words.first[text]), pa.array(stop - start), pa.array(passage, pa.string())],
-                        ["doc_id", "item_id", "score", "first_word", "n_words", "passage"],
-                    )
+                for stretch in stretches(words, own, which):
+                    for text, item, start, stop, score in copies(words, *stretch):
+                        passage = [bytes(words.data[words.start[a] : words.end[b - 1]]).decode() for a, b in zip(start, stop, strict=True)]
+                        yield pa.RecordBatch.from_arrays(
+                            [block.column("doc_id").take(pa.array(text)), pa.array(items.ids[item]), pa.array(score / length[item]), pa.array(start - words.first[text]), pa.array(stop - start), pa.array(passage, pa.string())],
+                            ["doc_id", "item_id", "score", "first_word", "n_words", "passage"],
+                        )
 
     return find
 
@@ -179,11 +193,12 @@ def find_test_items(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_
     """Passages of docs that copy a test item, whole or edited.
 
     docs needs doc_id (long) and text, benchmark item_id (long) and text. Returns
-    one row per passage: doc_id, item_id, score (alignment score per word of the
+    one row per passage, however close to the next: doc_id, item_id, score (alignment score per word of the
     item, 1 for a full copy), first_word, n_words and the passage itself. Null
     texts hold nothing; items of fewer than three words are not searched for, and
     a copy is found if it keeps any three words of its item in a row; equal items
-    are all reported. Passages of a row without doc_id have none.
+    are all reported. Passages of a row without doc_id have none; repeated
+    rows each report theirs.
     """
     spark = docs.sparkSession
     count = benchmark.count()
