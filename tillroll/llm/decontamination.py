@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.memory import then_release
 from tillroll.llm.storage import Stage, drop_documents
-from tillroll.llm.words import Words, blocks_of, find_words, window_hashes, windows_within_texts
+from tillroll.llm.words import SMALL_BLOCK, Words, blocks_of, find_words, window_hashes, windows_within_texts
 
 SEED_WORDS = 3
 #: Alignment score per word of the item from which a passage counts as a copy.
@@ -171,7 +171,7 @@ def _find_copies(items: Items, least: float):
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks_of(batch, "text"):
+            for block in blocks_of(batch, "text", SMALL_BLOCK):
                 words, own, which = _grams(block, wanted)
                 if not len(own):
                     continue

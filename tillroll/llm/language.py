@@ -24,7 +24,7 @@ LENGTHS = (1, 2, 3)
 #: Labelled texts that the weights are fitted on, over all languages; document frequencies cover all labelled texts.
 TRAINING_TEXTS = 3000
 #: Characters looked at in one go.
-BLOCK_CHARS = 2_000_000
+BLOCK_CHARS = 250_000
 UNKNOWN = "und"
 
 

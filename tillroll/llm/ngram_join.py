@@ -27,7 +27,7 @@ from pyspark.sql.window import Window
 from tillroll.llm.components import connected_components
 from tillroll.llm.memory import then_release
 from tillroll.llm.storage import Stage
-from tillroll.llm.words import blocks_of, find_words, mix, window_hashes, windows_within_texts
+from tillroll.llm.words import SMALL_BLOCK, blocks_of, find_words, mix, window_hashes, windows_within_texts
 
 SHINGLE_WORDS = 5
 #: Shingles in one inverted index; larger blocks are cut into several indexes.
@@ -41,16 +41,12 @@ def least_overlap(size):
     return -(-3 * size // 4)
 
 
-def _part_shared(size):
-    """Shingles of its part that a set must share with a set it links with.
+def _part(size):
+    """Shingles in the fixed part of each set that are looked up.
 
     Among the first size - least_overlap(size) + k shingles in any fixed order,
-    two linked sets share k at least; k is an eighth of the smaller set.
+    two linked sets share k at least; k is an eighth of the set.
     """
-    return np.maximum(1, 3 * size // 32)
-
-
-def _part(size):
     return np.minimum(size, size - least_overlap(size) + np.maximum(1, size // 8))
 
 
@@ -94,7 +90,7 @@ def _set_keys(sizes: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     for batch in batches:
-        for block in blocks_of(batch, "text"):
+        for block in blocks_of(batch, "text", SMALL_BLOCK):
             yield block.column("doc_id"), *shingle_sets(block.column("text"))
 
 

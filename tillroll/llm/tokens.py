@@ -32,13 +32,11 @@ class WordTokenizer:
         import regex
         from tokenizers import Tokenizer
 
-        with open(path, encoding="utf-8") as file:
-            spec = json.load(file)
         self._whole = Tokenizer.from_file(path)
         self._model = self._whole.model
-        pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        pattern = json.loads(self._whole.pre_tokenizer.__getstate__())["pretokenizers"][0]["pattern"]["Regex"]
         self._pieces = regex.compile(rf"\n|{pattern}")
-        self._specials = [t["content"] for t in spec["added_tokens"]]
+        self._specials = [t.content for t in self._whole.get_added_tokens_decoder().values()]
         self._special = re.compile("|".join(map(re.escape, self._specials)) or r"(?!)")
         self._letters = byte_letters()
         self._odd = re.compile(f"[^\\x00-{chr(ord(PLAIN_BELOW) - 1)}]")

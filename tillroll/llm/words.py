@@ -14,8 +14,11 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 
-#: Bytes hashed at once; bounds the temporary arrays for texts of any length.
-BLOCK_BYTES = 2 << 20
+#: Bytes hashed at once; bounds the temporary arrays for texts of any length, and fits a processor's cache.
+BLOCK_BYTES = 256 << 10
+
+#: Text bytes whose words are worked on together where nothing is gained from more.
+SMALL_BLOCK = 4 << 20
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
