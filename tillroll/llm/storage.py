@@ -7,6 +7,14 @@ from pyspark.sql import functions as F
 
 from tillroll.session import new_run_folder
 
+#: Parquet settings for rows of any size. A row may hold a whole block of texts, and writers and readers
+#: hold a row group at once; by default its size is first looked at after a hundred rows.
+ROW_GROUPS = {
+    "parquet.block.size": str(16 << 20),
+    "parquet.block.size.row.check.min": "1",
+    "parquet.page.size.row.check.min": "1",
+}
+
 
 class Stage:
     """One run's folder for intermediate tables.
@@ -23,7 +31,7 @@ class Stage:
     def keep(self, df: DataFrame, name: str) -> DataFrame:
         self._count += 1
         path = f"{self._root}/{self._count:03d}-{name}"
-        df.write.parquet(path)
+        df.write.options(**ROW_GROUPS).parquet(path)
         return self._spark.read.schema(df.schema).parquet(path)
 
 
