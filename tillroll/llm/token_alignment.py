@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -22,13 +23,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.memory import then_release
+from tillroll.llm.memory import release_memory, then_release
 from tillroll.llm.storage import Stage
 from tillroll.llm.tokens import byte_letters
 from tillroll.llm.words import blocks_of
 
 #: Text that one block holds; each block counts a pair once per document and sends it once.
 BLOCK_BYTES = 6 << 20
+#: Words of a block whose tokens are looked at together.
+RUN_WORDS = 1 << 16
 #: Characters tokenized in one call.
 CALL_CHARS = 1 << 18
 #: Links of a group from which on its repeated tokens are counted instead of paired one by one.
@@ -179,14 +182,14 @@ def alignment(path_a: str, path_b: str) -> Alignment:
 
 def _align_block(block: pa.RecordBatch, number: int, both: Alignment) -> pa.RecordBatch:
     known: dict[str, int] = {}
-    codes: list[int] = []
+    codes = array("q")
     bounds = [0]
     for text in block.column("text"):
         text = text.as_py()
         if text:
-            codes += [known.setdefault(word, len(known)) for word in _BETWEEN_WORDS.split(text)]
+            codes.extend([known.setdefault(word, len(known)) for word in _BETWEEN_WORDS.split(text)])
         bounds.append(len(codes))
-    rows, code, bounds = block.num_rows, np.array(codes, np.int64), np.array(bounds)
+    rows, code, bounds = block.num_rows, np.frombuffer(codes, np.int64), np.array(bounds)
     doc = np.repeat(np.arange(rows), np.diff(bounds))
     if known:
         words = both.align([" " + word for word in known])
@@ -197,8 +200,6 @@ def _align_block(block: pa.RecordBatch, number: int, both: Alignment) -> pa.Reco
     code, doc = code[kept], doc[kept]
     bounds = np.concatenate([[0], np.cumsum(np.bincount(doc, minlength=rows))])
     numbers = np.stack([np.diff(np.append(0, np.cumsum(own[code]))[bounds]) for own in words.numbers.T], axis=1)
-    text = pc.binary_join(pa.ListArray.from_arrays(bounds.astype(np.int32), words.groups.take(pa.array(code))), pa.scalar("", pa.large_string()))
-    digest = [hashlib.sha256(t.as_buffer()[:-1]).hexdigest() if n else "" for t, n in zip(text, numbers[:, 0], strict=True)]
 
     # Pairs of ids with the same bytes go by the id of A, the others by their place among the block's pairs.
     vocabulary = len(both.identity)
@@ -207,15 +208,24 @@ def _align_block(block: pa.RecordBatch, number: int, both: Alignment) -> pa.Reco
     pairs, place = np.unique(words.pair[~regular], return_inverse=True)
     link = first.copy()
     link[~regular] = vocabulary + place
-    held = _distinct(doc * len(words.readable) + code)  # each word once per document
-    doc, code = np.divmod(held, max(1, len(words.readable)))
-    count = np.diff(words.bounds)[code]
-    each = _distinct(np.repeat(doc, count) * (vocabulary + len(pairs)) + link[_runs(words.bounds[:-1][code], count)])
-    docs = np.bincount(each % (vocabulary + len(pairs)), minlength=vocabulary + len(pairs))
+    digest: list[str] = []
+    docs = np.zeros(vocabulary + len(pairs), np.int64)
+    while len(digest) < rows:
+        first = len(digest)
+        last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + RUN_WORDS, side="right")) - 1)
+        run = slice(bounds[first], bounds[last])
+        groups = pa.ListArray.from_arrays((bounds[first : last + 1] - bounds[first]).astype(np.int32), words.groups.take(pa.array(code[run])))
+        texts = pc.binary_join(groups, pa.scalar("", pa.large_string()))
+        digest += [hashlib.sha256(t.as_buffer()[:-1]).hexdigest() if n else "" for t, n in zip(texts, numbers[first:last, 0], strict=True)]
+        held = _distinct(doc[run] * len(words.readable) + code[run])  # each word once per document
+        owner, word = np.divmod(held, max(1, len(words.readable)))
+        count = np.diff(words.bounds)[word]
+        each = _distinct(np.repeat(owner, count) * len(docs) + link[_runs(words.bounds[:-1][word], count)])
+        docs += np.bincount(each % len(docs), minlength=len(docs))
     found = np.flatnonzero(docs[:vocabulary])
     row = {
         "block": number, "doc_id": block.column("doc_id"), "n_a": numbers[:, 0], "n_b": numbers[:, 1], "n_groups": numbers[:, 2], "n_links": numbers[:, 3], "digest": digest,
-        "words": np.array(codes)[kept], "word_bounds": bounds, "links": link, "times": words.times, "link_bounds": words.bounds,
+        "words": code, "word_bounds": bounds, "links": link, "times": words.times, "link_bounds": words.bounds,
         "regular": found, "regular_docs": docs[found], "pairs": pairs, "pair_docs": docs[vocabulary:],
     }
     kinds = {"long": pa.int64(), "array<long>": pa.int64(), "array<int>": pa.int32(), "array<string>": pa.string()}
@@ -233,6 +243,7 @@ def _align_blocks(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
         for batch in batches:
             for block in blocks_of(batch, "text", BLOCK_BYTES):
                 yield _align_block(block, number, alignment(path_a, path_b))
+                release_memory()
                 number += 1
 
     return docs.select("doc_id", "text").mapInArrow(then_release(align), BLOCKS)
