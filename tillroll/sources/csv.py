@@ -85,14 +85,17 @@ def read_inferred(spark: SparkSession, path: str, encoding: str = "ISO-8859-1")
 
 
 def _relative(path_col: Column, root: str) -> Column:
-    """A file's path below root, as written (the export's file name)."""
+    """A file's path below root, as written (the export's file name); of a part, that of its export."""
     bare = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", root).rstrip("/")
-    return F.element_at(F.split(path_col, re.escape(bare + "/")), -1)
+    return F.regexp_replace(F.element_at(F.split(path_col, re.escape(bare + "/")), -1), r"(?s)^(.*?\.csv)/.*$", "$1")
 
 
 def read_export_lines(spark: SparkSession, root: str) -> DataFrame:
     """Typed export lines with their file name (below root) and 1-based line number in the file.
 
+    An export is a .csv file, or a .csv folder of headed parts that follow each
+    other in order of their names.
+
     Line numbers come without a sort of the whole file into one task: each
     input split counts its rows, per-file offsets are summed over the splits in
     file order, and a row's number is its split's offset plus its position in
@@ -103,13 +106,14 @@ def read_export_lines(spark: SparkSession, root: str) -> DataFrame:
     typed = text.select(
         *[_typed(col, header) for header, col in CSV_HEADER.items()],
         _relative(F.col("_metadata.file_path"), root).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("_block"),
+        F.struct(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start")).alias("_block"),
         F.monotonically_increasing_id().alias("_row"),
     )
     splits = typed.groupBy("file_name", "_block").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select("file_name", "_block", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    numbered = typed.join(offsets, ["file_name", "_block"])
+    # One row per input split, so lines stay where they are read.
+    numbered = typed.join(F.broadcast(offsets), ["file_name", "_block"])
     line_number = (F.col("_offset") + F.col("_row") - F.col("_first") + 1).cast("bigint")
     return numbered.select("file_name", line_number.alias("line_number"), *CSV_HEADER.values())
 
