@@ -20,6 +20,14 @@ REPLACEMENT_CHAR = "�"
 
 _NUMERIC_FIELDS = {"Quantity": "bigint", "UnitPrice": "double"}
 
+# All text that casts to bigint: digits with a sign, white space and control characters around them.
+_WHOLE_NUMBER = r"^[\x00-\x20\x7f]*[+-]?[0-9]+[\x00-\x20\x7f]*$"
+# All text that casts to double: decimal and hexadecimal numbers, infinities and NaN, with white space around them.
+_NUMBER = (
+    r"(?i)^[\x00-\x20]*[+-]?(nan|inf(inity)?|([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?[fd]?"
+    r"|0x[0-9a-f]*\.?[0-9a-f]*p[+-]?[0-9]+[fd]?)[\x00-\x20]*$"
+)
+
 
 def _reader(spark: SparkSession, encoding: str, multi_line: bool):
     return (
@@ -54,6 +62,29 @@ def read_transactions(spark: SparkSession, paths: str | list[str], multi_line: b
     return text.select(*[_typed(col, header) for header, col in CSV_HEADER.items()])
 
 
+def as_number(c: Column, kind: str = "double") -> Column:
+    """The text as a double or bigint, null if it is none.
+
+    A failed cast costs an exception for each value, which takes far longer
+    than reading it, so only text that looks like a number is cast.
+    """
+    return F.when(c.rlike(_WHOLE_NUMBER if kind == "bigint" else _NUMBER), c.try_cast(kind))
+
+
+# What the text of a value can be read as; the largest kind of a column decides its type.
+_INTEGER, _REAL, _TEXT = 1, 2, 3
+
+
+def _kind(c: Column) -> Column:
+    """Kind of a value, null if it is missing."""
+    return (
+        F.when(null_if_token(c).isNull(), F.lit(None))
+        .when(as_number(c, "bigint").isNotNull(), F.lit(_INTEGER))
+        .when(as_number(c).isNotNull(), F.lit(_REAL))
+        .otherwise(F.lit(_TEXT))
+    )
+
+
 def read_inferred(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> DataFrame:
     """Exports with column types inferred from the data, as pandas' reader infers them.
 
@@ -63,25 +94,21 @@ def read_inferred(spark: SparkSession, path: str, encoding: str = "ISO-8859-1")
     """
     text = _reader(spark, encoding, False).csv(path)
     cols = text.columns
-    nulled = text.select(*[null_if_token(F.col(c)).alias(c) for c in cols])
-    flags = nulled.agg(
-        *[F.count_if(F.col(c).isNotNull() & F.col(c).try_cast("bigint").isNull()).alias(f"{i}_nonint") for i, c in enumerate(cols)],
-        *[F.count_if(F.col(c).isNotNull() & F.col(c).try_cast("double").isNull()).alias(f"{i}_nonnum") for i, c in enumerate(cols)],
-        *[F.count_if(F.col(c).isNull()).alias(f"{i}_null") for i, c in enumerate(cols)],
-        *[F.count(F.col(c)).alias(f"{i}_present") for i, c in enumerate(cols)],
+    found = text.agg(
+        F.count(F.lit(1)).alias("lines"),
+        *[F.max(_kind(F.col(c))).alias(f"{i}_kind") for i, c in enumerate(cols)],
+        *[F.count(null_if_token(F.col(c))).alias(f"{i}_present") for i, c in enumerate(cols)],
     ).first()
     typed = []
     for i, c in enumerate(cols):
-        if flags[f"{i}_present"] == 0:
-            kind = "double"
-        elif flags[f"{i}_nonnum"] > 0:
-            kind = "string"
-        elif flags[f"{i}_nonint"] == 0 and flags[f"{i}_null"] == 0:
-            kind = "bigint"
+        value = null_if_token(F.col(c))
+        if found[f"{i}_kind"] == _TEXT:
+            typed.append(value.alias(c))
+        elif found[f"{i}_kind"] == _INTEGER and found[f"{i}_present"] == found["lines"]:
+            typed.append(value.cast("bigint").alias(c))
         else:
-            kind = "double"
-        typed.append(F.col(c).cast(kind).alias(c) if kind != "string" else F.col(c))
-    return nulled.select(*typed)
+            typed.append(value.cast("double").alias(c))
+    return text.select(*typed)
 
 
 def _relative(path_col: Column, root: str) -> Column:
