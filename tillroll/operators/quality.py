@@ -198,21 +198,25 @@ def exploratory_profile(lines: DataFrame) -> DataFrame:
     plain digits; the date range compares InvoiceDate as text, as read.
     """
     cols = lines.columns
+    # Counts come from the groups of equal lines. Distinct values are counted apart: in one
+    # aggregation with the smallest and largest text, they would take a sort of several copies of each line.
     groups = lines.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    repeats = groups.select(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint")).scalar()
-    agg = lines.agg(
-        F.count(F.lit(1)).alias("rows"),
-        *[F.count_if(F.col(c).isNull()).alias(f"missing_{c}") for c in cols],
+    counted = groups.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
+        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("duplicate_rows"),
+        *[F.coalesce(F.sum(F.when(F.col(c).isNull(), F.col("_n"))), F.lit(0)).alias(f"missing_{c}") for c in cols],
+        F.min("InvoiceDate").alias("first_date"),
+        F.max("InvoiceDate").alias("last_date"),
+    )
+    distinct = lines.agg(
         F.count_distinct("CustomerID").alias("unique_customers"),
         F.count_distinct("StockCode").alias("unique_products"),
         F.count_distinct("Country").alias("countries"),
-        F.min("InvoiceDate").alias("first_date"),
-        F.max("InvoiceDate").alias("last_date"),
     )
     measures = (
-        [("rows", F.col("rows")), ("columns", F.lit(len(cols))), ("duplicate_rows", repeats)]
+        [("rows", F.col("rows")), ("columns", F.lit(len(cols))), ("duplicate_rows", F.col("duplicate_rows"))]
         + [(f"missing_{c}", F.col(f"missing_{c}")) for c in cols]
         + [(m, F.col(m)) for m in ("unique_customers", "unique_products", "countries", "first_date", "last_date")]
     )
     pairs = [F.struct(F.lit(name).alias("measure"), value.cast("string").alias("value")) for name, value in measures]
-    return agg.select(_rows(*pairs))
+    return counted.crossJoin(distinct).select(_rows(*pairs))
