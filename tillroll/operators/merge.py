@@ -103,9 +103,11 @@ def resolve_facts(clean_lines: DataFrame, customers: DataFrame, products: DataFr
     """One fact per clean line whose customer, stock code and date all resolve.
 
     The date dimension has one row per calendar day, a size bounded by the
-    calendar, so it is broadcast. Customers and products are left to Spark's
-    size-checked join choice; the hot stock code is split by adaptive skew
-    handling if the product side is not broadcast.
+    calendar, so it is broadcast. So are the customers that the dimension lacks:
+    none once the batch is merged, and each once otherwise, so lines need not
+    move to meet their customers. Products are left to Spark's size-checked join
+    choice; the hot stock code is split by adaptive skew handling if the product
+    side is not broadcast.
     """
     lines = clean_lines.select(
         "line_id",
@@ -118,7 +120,8 @@ def resolve_facts(clean_lines: DataFrame, customers: DataFrame, products: DataFr
         stored_price(F.col("unit_price")).alias("unit_price"),
         stored_amount(F.col("quantity"), F.col("unit_price")).alias("total_amount"),
     )
-    lines = lines.join(customers.select("customer_id"), "customer_id", "left_semi")
+    unknown = lines.select("customer_id").distinct().join(customers.select("customer_id"), "customer_id", "left_anti")
+    lines = lines.where("customer_id IS NOT NULL").join(F.broadcast(unknown), "customer_id", "left_anti")
     lines = lines.join(products.select("stock_code", "product_id"), "stock_code")
     lines = lines.join(F.broadcast(dates.select(F.col("full_date").alias("_day"), "date_id")), "_day")
     bounds = key_bounds(clean_lines, "line_id")
