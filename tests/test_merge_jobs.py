@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from tests.conftest import tables_dir
+from tillroll.operators.merge import resolve_facts
 from tillroll.plans import cleaning, warehouse_jobs
 from tillroll.sources.tables import read_star
 
@@ -57,3 +58,18 @@ def test_appended_facts_join_the_stored_ones(spark):
     assert after.keys() == stored.keys() | new.keys() and not stored.keys() & new.keys()
     assert all(after[key] == row for key, row in stored.items())
     assert all(after[key] == row | {"created_at": TS} for key, row in new.items())
+
+
+def test_lines_stay_in_place_when_customers_are_checked(spark):
+    day = datetime(2024, 5, 2, 10)
+    rows = [(line, "500", customer, "A", day, 2, 1.5) for line, customer in enumerate([7, None, 8, 9, 7, 9], 1)]
+    lines = spark.createDataFrame(rows, "line_id long, invoice_no string, customer_id int, stock_code string, invoice_date timestamp_ntz, quantity int, unit_price double")
+    customers = spark.createDataFrame([(7,), (7,), (8,), (None,)], "customer_id long")
+    products = spark.createDataFrame([("A", 3)], "stock_code string, product_id long")
+    dates = spark.createDataFrame([(day.date(), 4)], "full_date date, date_id long")
+    facts = resolve_facts(lines, customers, products, dates, 100)
+    assert sorted((r.transaction_id, r.customer_id) for r in facts.collect()) == [(101, 7), (102, 8), (103, 7)]
+    # Large tables: Spark would sort both sides of a join that has no hint.
+    joined = facts._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join LeftAnti, (customer_id" in joined and "rightHint=(strategy=broadcast)" in joined
+    assert "Join LeftSemi" not in joined
