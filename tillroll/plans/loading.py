@@ -27,7 +27,7 @@ from tillroll.operators.merge import (
 )
 from tillroll.operators.quality import merge_totals, total_measures, with_dimension_counts
 from tillroll.plans.warehouse import Warehouse
-from tillroll.session import load_time, reliable_checkpoint
+from tillroll.session import checkpoint_lines, load_time, reliable_checkpoint
 from tillroll.sources.tables import Star
 
 COUNTER_SCHEMA = T.StructType(
@@ -68,7 +68,7 @@ def plan_load(clean_lines: DataFrame, star: Star, load_ts: datetime, fact_start:
 
 def planned_star(raw: DataFrame, star: Star, load_ts: datetime) -> Star:
     """The warehouse a load of raw would leave; the clean lines are checkpointed once."""
-    planned = plan_load(reliable_checkpoint(clean(raw)), star, load_ts)
+    planned = plan_load(checkpoint_lines(clean(raw)), star, load_ts)
     return Star(
         customers=planned.customers,
         products=planned.products,
@@ -101,7 +101,7 @@ def load_batch(raw: DataFrame, warehouse: Warehouse, load_ts: datetime | None =
     """
     ts = load_time(load_ts)
     # Clean once; the checkpoint validates every line before any write.
-    lines = reliable_checkpoint(clean(raw))
+    lines = checkpoint_lines(clean(raw))
     batch = lines.agg(
         F.count(F.lit(1)).alias("rows_after_cleaning"),
         F.count_distinct(F.to_date("invoice_date")).alias("dates_loaded"),
