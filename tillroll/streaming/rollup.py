@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.functions.calendar import month_name
 from tillroll.functions.money import TOTAL_TYPE, stored_amount, unrounded_ratio
 from tillroll.operators.cleaning import clean
+from tillroll.session import checkpoint_lines
 from tillroll.streaming.loads import _files_in, export_stream, landed_export
 
 
@@ -52,7 +53,7 @@ def start_stream_rollup(spark: SparkSession, landing_dir: str, root: str, checkp
 
     def update(batch: DataFrame, epoch: int) -> None:
         for name in _files_in(batch):
-            cleaned = clean(landed_export(spark, landing_dir, name)).select(
+            sold = clean(landed_export(spark, landing_dir, name)).select(
                 F.lit(name).alias("file_name"),
                 "year",
                 "month",
@@ -61,6 +62,7 @@ def start_stream_rollup(spark: SparkSession, landing_dir: str, root: str, checkp
                 "quantity",
                 stored_amount(F.col("quantity"), F.col("unit_price")).alias("amount"),
             )
+            cleaned = checkpoint_lines(sold)
             touched = [(r[0], r[1]) for r in cleaned.select("year", "month").distinct().collect()]
             if not touched:
                 continue
