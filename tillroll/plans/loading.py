@@ -27,7 +27,7 @@ from tillroll.operators.merge import (
 )
 from tillroll.operators.quality import merge_totals, total_measures, with_dimension_counts
 from tillroll.plans.warehouse import Warehouse
-from tillroll.session import checkpoint_lines, load_time, reliable_checkpoint
+from tillroll.session import checkpoint_lines, load_time
 from tillroll.sources.tables import Star
 
 COUNTER_SCHEMA = T.StructType(
@@ -85,7 +85,7 @@ def planned_measures(raw: DataFrame, star: Star) -> DataFrame:
     Every clean line becomes one fact, since the merged dimensions hold its keys.
     """
     sold = clean(raw).select("customer_id", "stock_code", "invoice_date", stored_amount(F.col("quantity"), F.col("unit_price")).alias("total_amount"))
-    lines = reliable_checkpoint(sold.where("stock_code IS NOT NULL AND invoice_date IS NOT NULL"))
+    lines = checkpoint_lines(sold.where("stock_code IS NOT NULL AND invoice_date IS NOT NULL"))
     totals = merge_totals(star.facts.agg(*total_measures()).unionByName(lines.agg(*total_measures())))
     customers = star.customers.select("customer_id").union(lines.select(F.col("customer_id").cast("bigint"))).distinct()
     products = star.products.select("stock_code").union(lines.select("stock_code")).distinct()
