@@ -14,7 +14,7 @@ from tillroll.plans.loading import export_files, load_batch
 from tillroll.plans.reference_sql import cents, clean_ctes, exact_price, nz
 from tillroll.plans.warehouse import ROLLUP, Warehouse
 from tillroll.plans.warehouse_jobs import open_warehouse
-from tillroll.session import load_time, new_run_folder, reliable_checkpoint
+from tillroll.session import checkpoint_lines, load_time, new_run_folder
 from tillroll.sources.tables import read_lines, read_star
 
 
@@ -22,7 +22,7 @@ def run_cancellation_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What customers cancel per month, against the sales they can have cancelled."""
     raw = read_lines(spark, tables_dir)
     sales = clean(raw).select("customer_id", "stock_code", "invoice_date", "year", "month", "quantity", "unit_price")
-    return V.cancellation_rates(reliable_checkpoint(cancelled_lines(raw)), reliable_checkpoint(sales))
+    return V.cancellation_rates(checkpoint_lines(cancelled_lines(raw)), checkpoint_lines(sales))
 
 
 def run_late_invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
