@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import functions as F
 
 from tillroll import session
+from tillroll.plans import checks, cleaning, revisions
+from tillroll.schemas import RAW_LINES_SCHEMA
 from tillroll.session import checkpoint_lines
+from tillroll.sources.tables import STORED_NAMES
 
 
 def test_a_file_is_shared_by_tasks_while_lines_are_stored(spark, tmp_path, monkeypatch):
@@ -23,3 +28,14 @@ def test_a_file_is_shared_by_tasks_while_lines_are_stored(spark, tmp_path, monke
         assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "64m"
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_figures_about_lines_are_stored_while_splits_are_small(spark, tmp_path):
+    line = (1, "exports/invoices_2024_05.csv", "500", "A", "MUG", 2, "5/2/2024 10:00", 1.5, "7", "France")
+    spark.createDataFrame([line], RAW_LINES_SCHEMA).write.parquet(str(tmp_path / "invoice_lines.parquet"))
+    products = spark.createDataFrame([(3, "A", "MUG", Decimal("1.20"))], "product_id long, stock_code string, description string, unit_price decimal(10,2)")
+    for name in [*STORED_NAMES.values(), "categories", "product_categories"]:
+        products.write.parquet(str(tmp_path / f"{name}.parquet"))
+    for job in (checks.run_profile_duplicates, cleaning.run_cleaning_funnel, revisions.run_price_changes):
+        figures = job(spark, str(tmp_path))
+        assert figures.count() > 0 and figures.inputFiles() == []

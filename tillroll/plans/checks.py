@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators import quality as Q
 from tillroll.plans.loading import planned_measures
 from tillroll.plans.reference_sql import clean_ctes, nz
+from tillroll.session import checkpoint_lines
 from tillroll.sources.tables import read_lines, read_star
 
 
@@ -19,7 +20,7 @@ def run_profile_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_profile_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Q.duplicate_count(read_lines(spark, tables_dir))
+    return checkpoint_lines(Q.duplicate_count(read_lines(spark, tables_dir)))
 
 
 def run_profile_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
