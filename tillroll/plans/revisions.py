@@ -33,7 +33,8 @@ def run_late_invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stock codes whose stored price moves from one export file to the next."""
-    return V.price_changes(read_star(spark, tables_dir).products, clean(read_lines(spark, tables_dir), within=("file_name",)))
+    lines = clean(read_lines(spark, tables_dir), within=("file_name",))
+    return checkpoint_lines(V.price_changes(read_star(spark, tables_dir).products, lines))
 
 
 def run_repair_repeated_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
