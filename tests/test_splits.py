@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tillroll import session
@@ -39,3 +40,16 @@ def test_figures_about_lines_are_stored_while_splits_are_small(spark, tmp_path):
     for job in (checks.run_profile_duplicates, cleaning.run_cleaning_funnel, revisions.run_price_changes):
         figures = job(spark, str(tmp_path))
         assert figures.count() > 0 and figures.inputFiles() == []
+
+
+def test_lines_are_stored_in_small_pieces(spark, tmp_path, monkeypatch):
+    line = ("exports/invoices_2024_05.csv", "500", "A", "MUG", 2, "5/2/2024 10:00", 1.5, "7", "France")
+    lines = spark.range(40_000).selectExpr("id", *[f"'{v}'" if isinstance(v, str) else f"{v}" for v in line]).toDF(*RAW_LINES_SCHEMA.names)
+    typed = lines.select(*[F.col(f.name).cast(f.dataType) for f in RAW_LINES_SCHEMA])
+    typed.coalesce(1).write.option("parquet.block.size", 20_000).parquet(str(tmp_path / "invoice_lines.parquet"))
+    seen = []
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path, **o: (seen.append(spark.conf.get("spark.sql.files.maxPartitionBytes", None)), write(self, path, **o))[1])
+    for job, left in ((cleaning.run_clean_transactions, 1),):
+        assert job(spark, str(tmp_path)).count() == left
+    assert seen == [str(session.LINES_SPLIT)] * 1

@@ -13,7 +13,7 @@ from tillroll.functions.text import normalize_description, null_if_token, strip_
 from tillroll.operators import cleaning as C
 from tillroll.operators.dimensions import build_customers, build_dates, build_products
 from tillroll.plans.reference_sql import cents, clean_ctes, exact_price, nz, strip, upper_full
-from tillroll.session import checkpoint_lines
+from tillroll.session import checkpoint_lines, store_lines
 from tillroll.sources.tables import read_lines
 
 
@@ -66,7 +66,7 @@ def run_normalize_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_clean_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.clean(read_lines(spark, tables_dir))
+    return store_lines(C.clean(read_lines(spark, tables_dir)))
 
 
 def run_rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
