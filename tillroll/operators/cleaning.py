@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from tillroll.functions.calendar import parse_invoice_time, weekday_monday0
 from tillroll.functions.money import line_amount, stored_amount, stored_price, rounded_ratio
 from tillroll.functions.text import normalize_description, null_if_token, strip_space
-from tillroll.schemas import CANCELLED_PREFIX, MAX_QUANTITY, RAW_FIELDS, TEXT_FIELDS
+from tillroll.schemas import CANCELLED_PREFIX, MAX_QUANTITY, NULL_TOKENS, RAW_FIELDS, TEXT_FIELDS
 
 # Rule names in the order the rules run; "duplicate" is the first.
 RULES = [
@@ -55,11 +55,20 @@ def first_of_equal_lines(raw: DataFrame, within: tuple[str, ...] = ()) -> DataFr
 def drop_exact_duplicates(raw: DataFrame) -> DataFrame:
     """The first line (smallest line_id) of each group of equal lines, exactly as written.
 
-    The kept ids are matched back to the lines with a semi-join on line_id, a
-    unique key, so the join has no hot key however large a group is.
+    Lines move once, to meet their equals. What a group's fields do not tell of
+    its first line is its file and how missing values and zeros were written:
+    few combinations, so each gets a number, which the groups carry along.
     """
-    kept = first_of_equal_lines(raw).select("line_id")
-    return raw.join(kept, "line_id", "left_semi")
+    zero = F.when(F.col("unit_price") == 0, F.col("unit_price").cast("string"))
+    markers = [F.when(F.col(c).isin(NULL_TOKENS), F.col(c)).alias(c) for c in TEXT_FIELDS]
+    written = F.struct("file_name", zero.alias("unit_price"), *markers).alias("written")
+    lines = with_null_tokens(raw.select("line_id", written, *RAW_FIELDS))
+    forms = F.broadcast(lines.groupBy("written").agg(F.min("line_id").alias("form")))
+    first = lines.join(forms, "written").groupBy(*RAW_FIELDS).agg(F.min("line_id").alias("line_id"), F.min_by("form", "line_id").alias("form"))
+    as_written = {c: F.coalesce(F.col(f"written.{c}"), F.col(c)) for c in TEXT_FIELDS}
+    as_written["unit_price"] = F.coalesce(F.col("written.unit_price").cast("double"), F.col("unit_price"))
+    kept = first.join(forms, "form").withColumns({"file_name": F.col("written.file_name"), **as_written})
+    return kept.select(*raw.columns)
 
 
 def has_customer() -> Column:

@@ -18,7 +18,7 @@ from tillroll.sources.tables import read_lines
 
 
 def run_dedup_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.drop_exact_duplicates(read_lines(spark, tables_dir))
+    return store_lines(C.drop_exact_duplicates(read_lines(spark, tables_dir)))
 
 
 def run_drop_null_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
