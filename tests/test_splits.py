@@ -50,6 +50,6 @@ def test_lines_are_stored_in_small_pieces(spark, tmp_path, monkeypatch):
     seen = []
     write = DataFrameWriter.parquet
     monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path, **o: (seen.append(spark.conf.get("spark.sql.files.maxPartitionBytes", None)), write(self, path, **o))[1])
-    for job, left in ((cleaning.run_dedup_exact, 1), (cleaning.run_clean_transactions, 1)):
+    for job, left in ((cleaning.run_dedup_exact, 1), (cleaning.run_clean_transactions, 1), (cleaning.run_rejected_lines, 39_999)):
         assert job(spark, str(tmp_path)).count() == left
-    assert seen == [str(session.LINES_SPLIT)] * 2
+    assert seen == [str(session.LINES_SPLIT)] * 3

@@ -70,7 +70,7 @@ def run_clean_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.rejected_lines(read_lines(spark, tables_dir))
+    return store_lines(C.rejected_lines(read_lines(spark, tables_dir)))
 
 
 def run_cleaning_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
