@@ -17,6 +17,7 @@ from tillroll.functions.money import stored_amount, stored_price
 from tillroll.operators.dimensions import product_figures, sale_dates, with_date_attributes
 from tillroll.operators.sequence import key_bounds, number_by_key, number_by_order
 from tillroll.schemas import CUSTOMER_COLUMNS, DATE_COLUMNS, FACT_COLUMNS
+from tillroll.session import reliable_checkpoint
 
 
 def _ts(value: datetime):
@@ -31,7 +32,7 @@ def max_id(df: DataFrame, column: str) -> int:
 
 def new_dates(stored_dates: DataFrame, clean_lines: DataFrame) -> DataFrame:
     """Sale dates the stored table lacks, numbered after its largest date_id by first line."""
-    missing = sale_dates(clean_lines).join(stored_dates.select("full_date"), "full_date", "left_anti")
+    missing = reliable_checkpoint(sale_dates(clean_lines)).join(stored_dates.select("full_date"), "full_date", "left_anti")
     numbered = number_by_key(missing, "first_line", "date_id", max_id(stored_dates, "date_id"))
     return with_date_attributes(numbered).select(*DATE_COLUMNS)
 
@@ -81,7 +82,7 @@ def new_product_keys(stored_products: DataFrame, codes: DataFrame) -> DataFrame:
 
 def merge_products(stored: DataFrame, clean_lines: DataFrame, load_ts: datetime) -> DataFrame:
     """Replace description and price of known codes; add new codes with fresh ids."""
-    batch = product_figures(clean_lines)
+    batch = reliable_checkpoint(product_figures(clean_lines))
     b = batch.select("stock_code", F.col("description").alias("_desc"), F.col("unit_price").alias("_price"), F.lit(True).alias("_in_b"))
     known = stored.select("product_id", "stock_code", "description", "unit_price", "created_at").join(b, "stock_code", "left")
     in_b = F.coalesce(F.col("_in_b"), F.lit(False))

@@ -24,7 +24,7 @@ from tillroll.operators.merge import (
 from tillroll.plans.reference_sql import cents, clean_ctes
 from tillroll.plans.loading import counters_frame, load_batch, load_files_as_batches, plan_load
 from tillroll.plans.warehouse import Warehouse, write_clustered
-from tillroll.session import checkpoint_lines, load_time, new_run_folder
+from tillroll.session import load_time, new_run_folder, store_lines
 from tillroll.sources.tables import read_lines, read_star
 
 
@@ -34,7 +34,7 @@ def open_warehouse(spark: SparkSession, tables_dir: str, label: str) -> Warehous
 
 def _clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clean lines of a folder, stored once for all uses in a job."""
-    return checkpoint_lines(clean(read_lines(spark, tables_dir)))
+    return store_lines(clean(read_lines(spark, tables_dir)))
 
 
 def run_load_run(spark: SparkSession, tables_dir: str, load_ts: datetime | None = None) -> DataFrame:
